@@ -1,0 +1,34 @@
+"""Joins against lookup tables whose size is checked before they are broadcast.
+
+A lookup (bases, charge codes) is small today, but nothing in the feed bounds it.  So the
+lookup side is counted first, with a bounded ``limit(max_rows + 1).count()``; only when it is
+within ``max_rows`` is it cached and broadcast, so the large fact side is never shuffled.
+Beyond the bound the join is left to the planner (sort-merge with adaptive skew handling).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+
+
+def small_enough(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` (cached) when its row count is within ``max_rows``; else ``df``."""
+    cached = df.cache()
+    if small_enough(cached, max_rows):
+        return F.broadcast(cached)
+    cached.unpersist()
+    return df
+
+
+def lookup_join(facts: DataFrame, lookup: DataFrame, on, how: str = "left",
+                max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join ``facts`` to a lookup, broadcasting the lookup only behind a size check."""
+    return facts.join(broadcast_if_small(lookup, max_rows), on, how)
