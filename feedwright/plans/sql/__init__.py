@@ -46,4 +46,7 @@ def statement(name: str) -> str:
     if not deps:
         return body
     ctes = ",\n".join(f"{d} AS (\n{_read(d)[1]}\n)" for d in deps)
+    head = "\n".join(line for line in body.splitlines() if not line.lstrip().startswith("--")).lstrip()
+    if head[:4].upper() == "WITH":
+        return f"WITH {ctes},\n{head[4:].lstrip()}"
     return f"WITH {ctes}\n{body}"

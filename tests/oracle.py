@@ -44,7 +44,7 @@ def _norm(v):
     if isinstance(v, np.datetime64):
         return pd.Timestamp(v).to_pydatetime()
     if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
-        return v
+        return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, dict):
         return tuple(sorted((str(k), _norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple, np.ndarray)):
