@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwright.functions.keys import scd_id
+from feedwright.operators.joins import broadcast_if_small
 
 VERSION_COLUMNS = ["scd_id", "scd_updated_at", "valid_from", "valid_to"]
 
@@ -53,7 +54,11 @@ def merge_pulls(batch: DataFrame, open_rows: DataFrame | None = None, *, key: st
 
     occurrences = batch.select(*occ_cols).distinct()
     if open_rows is not None:
-        open_start = open_rows.groupBy(key).agg(F.max("valid_from").alias("_open_from"))
+        # Only keys of the batch matter; a daily batch's keys are few, so they are broadcast
+        # (behind a size check) and the stored open set is scanned, not shuffled.
+        batch_keys = broadcast_if_small(occurrences.select(key).distinct())
+        open_start = (open_rows.join(batch_keys, key, "left_semi")
+                      .groupBy(key).agg(F.max("valid_from").alias("_open_from")))
         occurrences = occurrences.join(open_start, key, "left")
     else:
         occurrences = occurrences.withColumn("_open_from", F.lit(None).cast(batch.schema[ts].dataType))
@@ -75,14 +80,15 @@ def merge_pulls(batch: DataFrame, open_rows: DataFrame | None = None, *, key: st
     if open_rows is None:
         return new_open, new_closed
 
-    close_at = accepted.groupBy(key).agg(F.min(ts).alias("_close_at"))
+    close_at = broadcast_if_small(accepted.groupBy(key).agg(F.min(ts).alias("_close_at")))
     touched = open_rows.join(close_at, key, "left")
     closed_now = (touched.filter(F.col("_close_at").isNotNull())
                   .withColumn("valid_to", F.col("_close_at")).drop("_close_at")
                   .select(*open_rows.columns))
     still_open = touched.filter(F.col("_close_at").isNull()).drop("_close_at").select(*open_rows.columns)
-    return (still_open.unionByName(new_open.select(*open_rows.columns)),
-            closed_now.unionByName(new_closed.select(*open_rows.columns)))
+    # New attributes of later pulls become new columns, NULL in older versions.
+    return (still_open.unionByName(new_open, allowMissingColumns=True),
+            closed_now.unionByName(new_closed, allowMissingColumns=True))
 
 
 def replay_history(rows: DataFrame, *, key: str = "primary_key", ts: str = "updated_at") -> DataFrame:
