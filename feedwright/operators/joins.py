@@ -2,8 +2,9 @@
 
 A lookup (bases, charge codes) is small today, but nothing in the feed bounds it.  So the
 lookup side is counted first, with a bounded ``limit(max_rows + 1).count()``; only when it is
-within ``max_rows`` is it cached and broadcast, so the large fact side is never shuffled.
-Beyond the bound the join is left to the planner (sort-merge with adaptive skew handling).
+within ``max_rows`` is it broadcast, so the large fact side is never shuffled.  Beyond the
+bound the join is left to the planner (sort-merge with adaptive skew handling).  The checked
+side is recomputed by the join rather than cached, so long-running jobs hold no stale caches.
 """
 
 from __future__ import annotations
@@ -20,11 +21,9 @@ def small_enough(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> b
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` (cached) when its row count is within ``max_rows``; else ``df``."""
-    cached = df.cache()
-    if small_enough(cached, max_rows):
-        return F.broadcast(cached)
-    cached.unpersist()
+    """``broadcast(df)`` when its row count is within ``max_rows``; else ``df`` unchanged."""
+    if small_enough(df, max_rows):
+        return F.broadcast(df)
     return df
 
 

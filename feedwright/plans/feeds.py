@@ -176,9 +176,9 @@ def lookup_rows(valid: DataFrame, feed: str) -> DataFrame:
     Carries ``doc_id``, ``position`` (of the row in its document) and ``updated_at``.
     """
     rows = (valid.filter(F.col("feed") == feed)
-            .select("doc_id", F.col("pulled_at").alias("updated_at"), F.inline("nodes")))
+            .select("doc_id", "landed_at", F.col("pulled_at").alias("updated_at"), F.inline("nodes")))
     fields = [_first_text(F.col("children"), tag).alias(col) for tag, col in LOOKUP_ELEMENTS[feed]]
-    return rows.select("doc_id", "position", *fields, "updated_at")
+    return rows.select("doc_id", "landed_at", "position", *fields, "updated_at")
 
 
 def bases_rows(valid: DataFrame) -> DataFrame:

@@ -32,6 +32,9 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            # In local mode the driver JVM is the only executor; give it room for shuffles.
+            builder = builder.config("spark.driver.memory", os.environ.get("FEEDWRIGHT_DRIVER_MEMORY", "8g"))
     for key, value in SQL_DEFAULTS.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
