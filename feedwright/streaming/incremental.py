@@ -41,6 +41,9 @@ RAW_TO_LOAD = {
     "case_personnel": "case_personnel_loads",
 }
 ORDER = ["landed_at", "doc_id"]
+# Landing days per micro-batch when replaying an archive: a batch's fixed cost (a few dozen
+# small jobs) is paid once per five days, and documents inside a batch still apply in order.
+DAYS_PER_BATCH = 5
 
 
 class StopAfterBatch(RuntimeError):
@@ -52,6 +55,7 @@ class IncrementalRefresh:
     spark: SparkSession
     warehouse: str
     stop_in_batch: int | None = None
+    histories: bool = True  # False: only quarantine, case charges and counts are kept
 
     # ------------------------------------------------------------------ paths
 
@@ -117,7 +121,7 @@ class IncrementalRefresh:
          .parquet(self._path("case_charges", f"batch={batch_id}")))
         pull_counts(valid).write.mode("overwrite").parquet(self._path("pull_counts", f"batch={batch_id}"))
 
-        for name, rows in raw.items():
+        for name, rows in (raw.items() if self.histories else ()):
             store = self.store(RAW_TO_LOAD[name])
             info = store.commit_info()
             if info is not None and info["info"].get("stream_batch") == batch_id:
@@ -178,7 +182,7 @@ def pull_counts(valid: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------------------- jobs (spark, dir)
 
 def run_landed(spark: SparkSession, base_dir: str, stop_in_batch: int | None = None,
-               files_per_batch: int = 1) -> IncrementalRefresh:
+               files_per_batch: int = DAYS_PER_BATCH, histories: bool = True) -> IncrementalRefresh:
     """Land the documents of ``base_dir`` in landing order and stream them to a fresh warehouse.
 
     With ``stop_in_batch`` the run is stopped inside that batch -- after its writes, before
@@ -187,7 +191,7 @@ def run_landed(spark: SparkSession, base_dir: str, stop_in_batch: int | None = N
     root = fresh_work_dir(spark, "incremental")
     landing, checkpoint = f"{root}/landing", f"{root}/checkpoint"
     land_documents(read_documents(spark, base_dir), landing, group="day")
-    job = IncrementalRefresh(spark, f"{root}/warehouse", stop_in_batch=stop_in_batch)
+    job = IncrementalRefresh(spark, f"{root}/warehouse", stop_in_batch=stop_in_batch, histories=histories)
     try:
         job.run(landing, checkpoint, files_per_batch)
     except Exception as exc:
@@ -214,14 +218,14 @@ def incremental_refresh_restart(spark: SparkSession, base_dir: str) -> DataFrame
 
 def stream_case_charges(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw case-charge rows appended as case documents land."""
-    return run_landed(spark, base_dir).case_charges()
+    return run_landed(spark, base_dir, histories=False).case_charges()
 
 
 def stream_feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Invalid documents quarantined as they land."""
-    return run_landed(spark, base_dir).quarantine()
+    return run_landed(spark, base_dir, histories=False).quarantine()
 
 
 def stream_pull_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-feed, per-day counts of valid landed documents, records and bytes."""
-    return run_landed(spark, base_dir).pull_counts()
+    return run_landed(spark, base_dir, histories=False).pull_counts()
