@@ -115,7 +115,14 @@ class IncrementalRefresh:
         (docs.join(quarantine, "doc_id").write.mode("overwrite")
          .parquet(self._path("quarantine", f"batch={batch_id}")))
 
-        valid = parsed.filter(FD.content_ok(parsed)).join(repeats.select("doc_id"), "doc_id", "left_anti")
+        valid = (parsed.filter(FD.content_ok(parsed)).join(repeats.select("doc_id"), "doc_id", "left_anti")
+                 .persist(StorageLevel.MEMORY_AND_DISK))
+        try:
+            self._load(valid, batch_id)
+        finally:
+            valid.unpersist()
+
+    def _load(self, valid: DataFrame, batch_id: int) -> None:
         raw = FD.raw_tables(valid, keep_other_attributes=True)
         (FD.published("case_charges", raw["case_charges"]).write.mode("overwrite")
          .parquet(self._path("case_charges", f"batch={batch_id}")))
