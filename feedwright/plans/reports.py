@@ -312,6 +312,27 @@ def charge_article_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
                                          F.count_distinct("case_id").alias("n_cases"))
 
 
+def verdicts_by_article(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Concluded cases at the latest pull per article charged and verdict, with each verdict's share.
+
+    A case counts once under every article among its charges (NULL when a code has no current
+    definition).  Each case row has one verdict, so the verdict groups of an article partition its
+    cases and the share is a window over the small (article, verdict) aggregate.
+    """
+    cases = latest_pull(read_load(spark, base_dir, "case_loads"))
+    concluded = (cases.filter(F.col("trial_completion_date").isNotNull() & F.col("verdict").isNotNull()
+                              & (F.col("verdict") != ""))
+                 .select("fk_id", "verdict"))
+    charges = read_load(spark, base_dir, "case_charge_loads").select("case_id", "code")
+    articles = broadcast_if_small(W.stg_charge_codes(spark, base_dir)
+                                  .select(F.col("code").alias("_code"), "article").distinct())
+    mapped = (charges.join(concluded, F.col("case_id") == F.col("fk_id"))
+              .join(articles, F.col("code") == F.col("_code"), "left"))
+    counts = mapped.groupBy("article", "verdict").agg(F.count_distinct("fk_id").alias("n_cases"))
+    per_article = Window.partitionBy("article")
+    return counts.withColumn("share", F.col("n_cases") / F.sum("n_cases").over(per_article))
+
+
 def personnel_case_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cases naming each listed person under each role at the latest pull (all names count)."""
     rows = latest_pull(read_load(spark, base_dir, "case_personnel_loads"))
