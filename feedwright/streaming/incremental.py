@@ -23,6 +23,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedwright.operators.history import VERSION_COLUMNS, merge_pulls
 from feedwright.operators.history_store import HistoryStore
@@ -41,6 +42,7 @@ RAW_TO_LOAD = {
     "case_personnel": "case_personnel_loads",
 }
 ORDER = ["landed_at", "doc_id"]
+LANDED_INDEX = T.StructType([f for f in DOCUMENTS.fields if f.name in FD.META] + [T.StructField("batch", T.LongType())])
 # Landing days per micro-batch when replaying an archive: a batch's fixed cost (a few dozen
 # small jobs) is paid once per five days, and documents inside a batch still apply in order.
 DAYS_PER_BATCH = 5
@@ -75,14 +77,16 @@ class IncrementalRefresh:
     # ------------------------------------------------------------------ one batch
 
     def _earlier_keys(self, batch_id: int) -> DataFrame | None:
+        """(feed, url, pulled_at) of every document landed in an earlier batch.
+
+        The index is one folder partitioned by batch, read once and pruned to earlier batches;
+        every earlier batch is committed, since Spark starts a batch only after the previous
+        one returned.  A replayed batch's own partition is excluded by the filter.
+        """
         path = self._path("landed_index")
-        if not storage.exists(self.spark, path):
-            return None
-        done = self.committed_batches()
-        earlier = [b for b in done if b < batch_id]
-        if not earlier:
+        if batch_id == 0 or not storage.exists(self.spark, path):
             return None
-        idx = self.spark.read.parquet(*[f"{path}/batch={b}" for b in earlier])
+        idx = self.spark.read.schema(LANDED_INDEX).parquet(path).filter(F.col("batch") < batch_id)
         return idx.select("feed", "url", "pulled_at").distinct()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
