@@ -271,6 +271,24 @@ def cases_by_base(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def docket_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cases on the docket at every case pull per state of their base, by status.
+
+    Rows are first counted per pull and base code (map-side partial aggregation, so a base
+    holding a third of the docket is combined before the shuffle); only that small aggregate
+    meets the base lookup.  A code with several current base rows counts under each distinct
+    state, and a code with none under a NULL state.
+    """
+    cases = read_load(spark, base_dir, "case_loads").withColumn("_status", _status())
+    per_base = cases.groupBy("updated_at", "base_code").agg(
+        F.count(F.lit(1)).alias("n_cases"),
+        *[F.count_if(F.col("_status") == s).alias(f"n_{s}") for s in STATUS_ORDER])
+    states = broadcast_if_small(W.stg_bases(spark, base_dir).select(F.col("base").alias("_base"), "state").distinct())
+    joined = per_base.join(states, F.col("base_code") == F.col("_base"), "left")
+    counts = ["n_cases"] + [f"n_{s}" for s in STATUS_ORDER]
+    return joined.groupBy("updated_at", "state").agg(*[F.sum(c).cast("bigint").alias(c) for c in counts])
+
+
 def trial_days_by_base(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated trial length per base for pending cases at the latest pull."""
     cases = latest_pull(read_load(spark, base_dir, "case_loads")).filter(rules.is_active_case())
