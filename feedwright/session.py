@@ -8,10 +8,13 @@ in ``SQL_DEFAULTS`` matter.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from feedwright.sources.storage import make_dirs
 
 # Settings every job relies on.  ANSI mode makes a bad trial-day count fail the job instead of
 # turning into NULL; AQE coalesces small shuffles and splits skewed join partitions at run time.
@@ -53,28 +56,36 @@ def apply_sql_defaults(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, as a Hadoop path.
 
-    On a cluster this must be shared storage that survives the loss of any executor.  Only when
-    the session names none (a laptop or a test run) is a fresh local folder chosen and
-    registered, so that later calls in the same session agree.
+    On a cluster this must be shared storage that survives the loss of any executor, so a
+    session that names none is an error there.  Only a local master (a laptop or a test run)
+    gets a fresh local folder, registered so that later calls in the same session agree.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="feedwright-checkpoint-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not sc.getCheckpointDir():
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            if not re.fullmatch(r"local(\[.*\])?", sc.master):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+            root = tempfile.mkdtemp(prefix="feedwright-checkpoint-")
         sc.setCheckpointDir(root)
-    return sc.getCheckpointDir() or root
+    return sc.getCheckpointDir()
 
 
 def fresh_work_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the checkpoint root for one run of one job."""
-    root = checkpoint_root(spark).replace("file:", "")
-    path = os.path.join(root, f"{label}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    path = f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    make_dirs(spark, path)
     return path
+
+
+def store(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet under the checkpoint root and read it back.
+
+    Cuts the lineage like ``checkpoint()`` and fixes the rows: whatever is computed from the
+    result sees the same row ids and partition-dependent values, also after an executor is lost.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/{label}-{uuid.uuid4().hex[:12]}"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
