@@ -89,7 +89,7 @@ def drop_copies(documents: DataFrame, text: str = "text") -> DataFrame:
     keys = ["doc_id", sha]
     kept = with_keepers(documents, text).filter("kept").select("doc_id", F.col("text_sha256").alias(sha))
     return (documents.withColumn(sha, F.sha2(F.coalesce(F.col(text), F.lit("")).cast("binary"), 256))
-            .join(kept, keys, "left_semi").dropDuplicates(keys).drop(sha))
+            .join(kept, keys, "left_semi").dropDuplicates(keys).select(documents.columns))
 
 
 def exact_copies(spark, base_dir: str) -> DataFrame:

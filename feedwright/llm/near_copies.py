@@ -225,7 +225,7 @@ def drop_near_copies(documents: DataFrame, text: str = "text", shingle_words: in
     Rows that share a doc_id count as one document.
     """
     kept = near_groups(documents, text, shingle_words, max_bits).filter("doc_id = component_id").select("doc_id")
-    return documents.join(kept, "doc_id", "left_semi")
+    return documents.join(kept, "doc_id", "left_semi").select(documents.columns)
 
 
 def near_copies(spark, base_dir: str) -> DataFrame:

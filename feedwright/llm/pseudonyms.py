@@ -26,7 +26,7 @@ PATTERNS = {
     "phone": r"(?<!\d)\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)|"
              r"(?<!\d)\(\d{3}\) ?\d{3}-\d{4}(?!\d)",
     "social": r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\d-])",
-    "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])",
+    "card": r"(?<![\d-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?![\d-])",
 }
 _ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 _FIRST_DAY, _DAYS = "1800-01-01", (189, 773)  # 400 years have 189 * 773 days, wherever they start
