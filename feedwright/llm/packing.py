@@ -180,7 +180,7 @@ def pack(documents: DataFrame, tokenizer: str, text: str = "text", source: str =
 def sequences(packed: DataFrame) -> DataFrame:
     """``sequence_id, ids``: each sequence's tokens joined in order."""
     parts = F.transform(F.array_sort(F.collect_list(F.struct("offset", "ids"))), lambda x: x["ids"])
-    return packed.groupBy("sequence_id").agg(F.aggregate(parts, F.lit(b""), F.concat).alias("ids"))
+    return packed.groupBy("sequence_id").agg(F.aggregate(parts, F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"))
 
 
 def ids_crc32(ids: str = "ids", length: str = "length") -> Column:
