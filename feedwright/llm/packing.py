@@ -31,7 +31,7 @@ from feedwright.session import store
 LENGTH = 4096
 PIECE_TOKENS = 512
 END_ID = 2
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 800_000
 
 
 class WordEncoder:
@@ -44,6 +44,9 @@ class WordEncoder:
     def __init__(self, path: str, known_words: int = KNOWN_WORDS):
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        # Where the tokenizer ignores case, words that differ in it are one word to look up.
+        normalizer = self.tokenizer.normalizer
+        self.ignores_case = normalizer is not None and normalizer.normalize_str("AZ") == "az"
         self.known_words = known_words
         self.known: dict[str, bytes] = {}
 
@@ -58,6 +61,8 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian integers of ``dtype``."""
+        if self.ignores_case:
+            texts = [t.encode("utf-8", "replace").lower().decode() for t in texts]  # A to Z only
         split = [t.replace("\n", " ").split(" ") for t in texts]
         new = dict(self._encode_words([w for w in set().union(*split) - self.known.keys() if w]))
         new[""] = b""
@@ -85,8 +90,8 @@ def token_pieces(documents: DataFrame, tokenizer: str, text: str = "text", sourc
         encoder = word_encoder(tokenizer)
         end, width = np.array([end_id], encoder.dtype).tobytes(), encoder.dtype.itemsize
         for rows in batches:
-            for first in range(0, len(rows), 500):
-                some, out = rows.iloc[first:first + 500], []
+            for first in range(0, len(rows), 1500):
+                some, out = rows.iloc[first:first + 1500], []
                 for doc_id, queue, ids in zip(some["doc_id"], some["queue"], encoder.encode(list(some["text"])), strict=True):
                     ids += end
                     total = len(ids) // width
