@@ -99,7 +99,8 @@ def license_notices(documents: DataFrame, notices: dict[str, str] | None = None,
     """
     notices = NOTICES if notices is None else notices
     spark = documents.sparkSession
-    templates = (spark.createDataFrame(list(notices.items()), "license string, text string")
+    given = F.create_map(*(F.lit(x) for pair in notices.items() for x in pair))
+    templates = (spark.range(1).select(F.explode(given).alias("license", "text"))
                  .select("license", F.array_distinct(_with(_words(F.col("text")), _shingles)).alias("template"))
                  .filter(F.size("template") > 0))
     known = sorted({s for row in templates.collect() for s in row["template"]})  # as many as the notices have words
