@@ -26,7 +26,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwright.functions.keys import scd_id
-from feedwright.operators.joins import small_enough
 
 VERSION_COLUMNS = ["scd_id", "scd_updated_at", "valid_from", "valid_to"]
 
@@ -54,11 +53,9 @@ def merge_pulls(batch: DataFrame, open_rows: DataFrame | None = None, *, key: st
 
     occurrences = batch.select(*occ_cols).distinct()
     if open_rows is not None:
-        # Only keys of the batch matter; a daily batch's keys are few, so they are broadcast
-        # (behind a size check) and the stored open set is scanned, not shuffled.
+        # Only keys of the batch matter; where they are few, Spark broadcasts them and the stored
+        # open set is scanned, not shuffled.
         batch_keys = occurrences.select(key).distinct()
-        few_keys = small_enough(batch_keys)
-        batch_keys = F.broadcast(batch_keys) if few_keys else batch_keys
         open_start = (open_rows.join(batch_keys, key, "left_semi")
                       .groupBy(key).agg(F.max("valid_from").alias("_open_from")))
         occurrences = occurrences.join(open_start, key, "left")
@@ -82,9 +79,7 @@ def merge_pulls(batch: DataFrame, open_rows: DataFrame | None = None, *, key: st
     if open_rows is None:
         return new_open, new_closed
 
-    # The keys to close are a subset of the batch keys, so the one size check covers both.
     close_at = accepted.groupBy(key).agg(F.min(ts).alias("_close_at"))
-    close_at = F.broadcast(close_at) if few_keys else close_at
     touched = open_rows.join(close_at, key, "left")
     closed_now = (touched.filter(F.col("_close_at").isNotNull())
                   .withColumn("valid_to", F.col("_close_at")).drop("_close_at")

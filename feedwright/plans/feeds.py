@@ -26,7 +26,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedwright.functions.keys import surrogate_key, uuid_text
-from feedwright.operators.joins import broadcast_if_small
 from feedwright.sources.tables import read_documents
 from feedwright.sources.xml_shred import shred_documents
 
@@ -151,7 +150,7 @@ def valid_documents(docs: DataFrame, parsed: DataFrame) -> DataFrame:
     Content rules are a row-local filter on the parse; only the (rare) repeated copies need
     the window over metadata, and their ids are broadcast behind a size check.
     """
-    repeats = broadcast_if_small(repeat_violations(docs).select("doc_id"))
+    repeats = repeat_violations(docs).select("doc_id")
     return parsed.filter(content_ok(parsed)).join(repeats, "doc_id", "left_anti")
 
 

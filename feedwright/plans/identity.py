@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from feedwright.functions.identity import case_key, normalize_name
 from feedwright.operators.components import connected_components
-from feedwright.operators.joins import broadcast_if_small
 from feedwright.session import checkpoint_root
 from feedwright.sources.tables import read_load
 
@@ -47,7 +46,7 @@ def pull_day_index(cases: DataFrame) -> DataFrame:
 
 def identity_graph(cases: DataFrame, charges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(edges ``a, b``, nodes ``node``) of the row / hub graph for the two linking rules."""
-    days = broadcast_if_small(pull_day_index(cases))
+    days = pull_day_index(cases)
     rows = (cases.select("fk_id", "updated_at", "name_last", "name_first", "base_code")
             .withColumn("pull_date", F.to_date("updated_at"))
             .join(days, "pull_date")

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from feedwright.functions import rules
 from feedwright.functions.identity import case_key
 from feedwright.operators.history import as_of, replay_history
-from feedwright.operators.joins import broadcast_if_small
 from feedwright.plans import warehouse as W
 from feedwright.sources.tables import (LOAD_SCHEMAS, REQUIRED_COLUMNS, TABLE_NAMES, read_documents,
                                        read_load, read_table)
@@ -77,7 +76,7 @@ def orphan_case_charges(spark: SparkSession, base_dir: str) -> DataFrame:
 def unknown_charge_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current case charges whose code has no current charge-code definition."""
     charges = W.stg_case_charges(spark, base_dir)
-    known = broadcast_if_small(W.stg_charge_codes(spark, base_dir).select(F.col("code").alias("_code")).distinct())
+    known = W.stg_charge_codes(spark, base_dir).select(F.col("code").alias("_code")).distinct()
     unknown = charges.join(known, F.col("code") == F.col("_code"), "left_anti")
     return unknown.groupBy("code").agg(F.count(F.lit(1)).alias("n_rows"),
                                        F.count_distinct("case_id").alias("n_cases"))
@@ -86,7 +85,7 @@ def unknown_charge_codes(spark: SparkSession, base_dir: str) -> DataFrame:
 def unmatched_base_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Case rows whose base code matches no current base."""
     cases = read_load(spark, base_dir, "case_loads")
-    bases = broadcast_if_small(W.stg_bases(spark, base_dir).select(F.col("base").alias("_base")).distinct())
+    bases = W.stg_bases(spark, base_dir).select(F.col("base").alias("_base")).distinct()
     unmatched = cases.join(bases, F.col("base_code") == F.col("_base"), "left_anti")
     return unmatched.groupBy("base_code").agg(F.count(F.lit(1)).alias("n_rows"),
                                               F.count_distinct("updated_at").alias("n_pulls"))
@@ -161,8 +160,10 @@ def late_landings(spark: SparkSession, base_dir: str, bucket_hours: int = 24) ->
     hits = pairs.filter((F.col("e_pulled_at") > F.col("d_pulled_at")) & (F.col("e_landed_at") < F.col("d_landed_at"))
                         & (F.col("e_doc_id") != F.col("d_doc_id")))
     counts = hits.groupBy(F.col("d_doc_id").alias("doc_id")).agg(F.count_distinct("e_doc_id").alias("overtaken_by"))
-    hours = (F.unix_micros(F.col("landed_at").cast("timestamp"))
-             - F.unix_micros(F.col("pulled_at").cast("timestamp"))) / F.lit(3.6e9)
+    # The difference of the stored times themselves, which no session time zone can shift.
+    late = F.col("landed_at") - F.col("pulled_at")
+    day, hour, minute, second = (F.extract(F.lit(unit), late) for unit in ("DAY", "HOUR", "MINUTE", "SECOND"))
+    hours = (day * 86_400 + hour * 3600 + minute * 60 + second).cast("double") / 3600
     return (docs.join(counts, "doc_id", "inner")
             .select("doc_id", "feed", "pulled_at", "landed_at", "overtaken_by", hours.alias("hours_late")))
 
@@ -195,7 +196,7 @@ def case_lifecycle(spark: SparkSession, base_dir: str) -> DataFrame:
 def _day_runs(cases: DataFrame) -> DataFrame:
     """Rows of each pull day's last run (a rerun replaces the earlier run that day)."""
     day_last = cases.groupBy(F.to_date("updated_at").alias("_day")).agg(F.max("updated_at").alias("_last"))
-    return cases.join(broadcast_if_small(day_last), F.col("updated_at") == F.col("_last"), "left_semi") \
+    return cases.join(day_last, F.col("updated_at") == F.col("_last"), "left_semi") \
         .withColumn("pull_day", F.to_date("updated_at"))
 
 
@@ -211,7 +212,7 @@ def case_status_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
     runs = _day_runs(cases)
     rank = (F.when(_status() == "completed", 3).when(_status() == "scheduled", 2).otherwise(1))
     per_day = runs.groupBy("case_key", "pull_day").agg(F.max(rank).alias("_rank"))
-    days = broadcast_if_small(_consecutive(runs.select("pull_day"), "pull_day"))
+    days = _consecutive(runs.select("pull_day"), "pull_day")
     label = _status_label
     src = per_day.join(days, "pull_day").select("case_key", F.col("pull_day").alias("from_date"),
                                                 F.col("next_day").alias("to_date"),
@@ -283,7 +284,7 @@ def docket_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     per_base = cases.groupBy("updated_at", "base_code").agg(
         F.count(F.lit(1)).alias("n_cases"),
         *[F.count_if(F.col("_status") == s).alias(f"n_{s}") for s in STATUS_ORDER])
-    states = broadcast_if_small(W.stg_bases(spark, base_dir).select(F.col("base").alias("_base"), "state").distinct())
+    states = W.stg_bases(spark, base_dir).select(F.col("base").alias("_base"), "state").distinct()
     joined = per_base.join(states, F.col("base_code") == F.col("_base"), "left")
     counts = ["n_cases"] + [f"n_{s}" for s in STATUS_ORDER]
     return joined.groupBy("updated_at", "state").agg(*[F.sum(c).cast("bigint").alias(c) for c in counts])
@@ -323,7 +324,7 @@ def verdict_by_forum(spark: SparkSession, base_dir: str) -> DataFrame:
 def charge_article_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
     """How often each article number is charged at the latest pull."""
     charges = latest_pull(read_load(spark, base_dir, "case_charge_loads"))
-    articles = broadcast_if_small(W.stg_charge_codes(spark, base_dir)
+    articles = (W.stg_charge_codes(spark, base_dir)
                                   .select(F.col("code").alias("_code"), "article").distinct())
     mapped = charges.join(articles, F.col("code") == F.col("_code"), "left")
     return mapped.groupBy("article").agg(F.count(F.lit(1)).alias("n_charges"),
@@ -342,7 +343,7 @@ def verdicts_by_article(spark: SparkSession, base_dir: str) -> DataFrame:
                               & (F.col("verdict") != ""))
                  .select("fk_id", "verdict"))
     charges = read_load(spark, base_dir, "case_charge_loads").select("case_id", "code")
-    articles = broadcast_if_small(W.stg_charge_codes(spark, base_dir)
+    articles = (W.stg_charge_codes(spark, base_dir)
                                   .select(F.col("code").alias("_code"), "article").distinct())
     mapped = (charges.join(concluded, F.col("case_id") == F.col("fk_id"))
               .join(articles, F.col("code") == F.col("_code"), "left"))
@@ -402,7 +403,7 @@ def pull_diff_bases(spark: SparkSession, base_dir: str) -> DataFrame:
     per_pull = bases.groupBy("primary_key", "updated_at").agg(
         F.first("base").alias("base"),
         F.array_sort(F.collect_set(F.struct("state_abv", "state", "phone_number"))).alias("_state"))
-    pulls = broadcast_if_small(_consecutive(bases.select("updated_at"), "updated_at"))
+    pulls = _consecutive(bases.select("updated_at"), "updated_at")
     src = per_pull.join(pulls, "updated_at").filter(F.col("next_day").isNotNull()).select(
         "primary_key", F.col("updated_at").alias("from_updated_at"), F.col("next_day").alias("to_updated_at"),
         F.col("base").alias("_from_base"), F.col("_state").alias("_from_state"))

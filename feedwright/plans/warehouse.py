@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from feedwright.functions import rules
 from feedwright.functions.keys import surrogate_key
 from feedwright.operators.history import current_rows, replay_history
-from feedwright.operators.joins import lookup_join
 from feedwright.sources.tables import KEY_COLUMNS, read_load
 
 # Key of a base row known to be a duplicate listing; excluded from the base lookup by default.
@@ -146,7 +145,7 @@ def _base_lookup(stg_bases: DataFrame) -> DataFrame:
 
 def active_with_base(stg_active: DataFrame, stg_bases: DataFrame) -> DataFrame:
     """Pending cases with base name and state; trial days made an integer (bad text fails)."""
-    joined = lookup_join(stg_active, _base_lookup(stg_bases), F.col("base_code") == F.col("_base"))
+    joined = stg_active.join(_base_lookup(stg_bases), F.col("base_code") == F.col("_base"), "left")
     return joined.select(
         "primary_key", "foreign_key", "case_status", "rank_type", "rank_abv", "first_name",
         "last_name", "case_type", "base_name", "state", "state_abv",
@@ -156,7 +155,7 @@ def active_with_base(stg_active: DataFrame, stg_bases: DataFrame) -> DataFrame:
 
 
 def inactive_with_base(stg_inactive: DataFrame, stg_bases: DataFrame) -> DataFrame:
-    joined = lookup_join(stg_inactive, _base_lookup(stg_bases), F.col("base_code") == F.col("_base"))
+    joined = stg_inactive.join(_base_lookup(stg_bases), F.col("base_code") == F.col("_base"), "left")
     return joined.select(
         "primary_key", "foreign_key", "case_status", "rank_type", "rank_abv", "first_name",
         "last_name", "case_type", "base_name", "state", "state_abv", "trial_completion_date",
@@ -167,8 +166,8 @@ def inactive_with_base(stg_inactive: DataFrame, stg_bases: DataFrame) -> DataFra
 def charges_with_article(stg_case_charges: DataFrame, stg_charge_codes: DataFrame) -> DataFrame:
     """Case charges with article, suffix and definition; code comes from the lookup side."""
     lookup = stg_charge_codes.select(F.col("code").alias("_code"), "article", "article_suffix", "detail")
-    joined = lookup_join(stg_case_charges.withColumnRenamed("code", "_charged_code"), lookup,
-                         F.col("_charged_code") == F.col("_code"))
+    joined = stg_case_charges.withColumnRenamed("code", "_charged_code").join(
+        lookup, F.col("_charged_code") == F.col("_code"), "left")
     return joined.select(
         "primary_key", "case_id", "prefix", F.col("_code").alias("code"), "article",
         "article_suffix", "detail", "updated_at",

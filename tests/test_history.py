@@ -1,6 +1,8 @@
 """Type-2 history: set-based merges against a sequential plain-Python simulation."""
 
 import datetime as dt
+import shutil
+from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -124,10 +126,22 @@ def test_uncommitted_batch_is_invisible(spark, tmp_path):
     store.commit(*merge_pulls(_rows(spark, [(T0, [("a", "x")])])))
     # A batch whose folders were written but whose commit marker never was.
     new_open, closed = merge_pulls(_rows(spark, [(T0 + dt.timedelta(days=1), [("a", "y")])]), store.read_open())
-    new_open.write.mode("overwrite").parquet(str(tmp_path / "h" / "open" / "v=1"))
+    new_open.write.mode("overwrite").parquet(str(tmp_path / "h" / "batch=1" / "_state=open"))
     assert _project(store.read()) == [("a", "x", T0, T0, None)]
 
 
+def test_building_again_replaces_the_histories(spark, sf0001, tmp_path):
+    for _ in range(2):
+        stores = RF.build_histories(spark, sf0001, str(tmp_path))
+        counts = {table: store.n_rows() for table, store in stores.items()}
+        assert counts == {table: W.keyed_load(spark, sf0001, table).count() for table in W.LOAD_TABLES}
+
+
+def test_attributes_never_replace_columns():
+    got = RF.attribute_columns(["Base_Code", "med.hold", "med_hold", "note", "NOTE"], ["base_code", "primary_key"])
+    assert got == {"Base_Code": "Base_Code_2", "med.hold": "med_hold", "med_hold": "med_hold_2", "note": "note", "NOTE": "NOTE_2"}
+
+
 def test_warehouse_build_counts(spark, sf001):
     got = {r.relation: r.num_rows for r in RF.warehouse_build(spark, sf001).collect()}
     assert got["gold_inactive_cases"] == W.gold_inactive_cases(spark, sf001).count()
@@ -138,14 +152,19 @@ def test_warehouse_build_counts(spark, sf001):
 
 
 def test_failed_build_keeps_previous_marts(spark, sf0001, tmp_path):
-    import shutil
+    def copy(to, without=None):
+        to.mkdir()
+        for table in Path(sf0001).glob("*.parquet"):
+            if table.name != without:
+                shutil.copyfile(table, to / table.name)
+
     good = tmp_path / "good"
-    shutil.copytree(sf0001, good)
+    copy(good)
     warehouse = str(tmp_path / "wh")
     RF.build_warehouse(spark, str(good), warehouse).collect()
     before = RF.read_mart(spark, warehouse, "gold_active_cases").count()
     bad = tmp_path / "bad"
-    shutil.copytree(sf0001, bad, ignore=shutil.ignore_patterns("case_loads.parquet"))
+    copy(bad, without="case_loads.parquet")
     cases = spark.read.parquet(str(good / "case_loads.parquet")).toPandas()
     active = cases["tr140a_url"].isna() & cases["trial_completion_date"].isna() & cases["verdict"].isna() \
         & cases["forum"].isna() & cases["sentence"].isna() & cases["rank_abbrv"].notna()
