@@ -23,11 +23,6 @@ def surrogate_key(*columns) -> Column:
     return F.md5(F.concat(*parts))
 
 
-def with_surrogate_key(df, columns, name: str = "primary_key"):
-    """Append ``primary_key`` computed from ``columns`` (in declared order)."""
-    return df.withColumn(name, surrogate_key(*columns))
-
-
 def timestamp_text(ts) -> Column:
     """``YYYY-MM-DD HH:MM:SS`` plus '.' and the fraction without trailing zeros when nonzero.
 

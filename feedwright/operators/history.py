@@ -37,26 +37,27 @@ def _with_versions(df: DataFrame, key: str, ts: str, valid_to: Column) -> DataFr
               .withColumn("valid_to", valid_to))
 
 
-def merge_pulls(batch: DataFrame, open_rows: DataFrame | None = None, *, key: str = "primary_key",
-                ts: str = "updated_at", order: list[str] | None = None):
-    """Apply a batch of pulls to a history whose open versions are ``open_rows``.
+def merge_pulls(batch: DataFrame, starts: DataFrame | None = None, *, key: str = "primary_key",
+                ts: str = "updated_at", order: list[str] | None = None) -> tuple[DataFrame, DataFrame | None]:
+    """Apply a batch of pulls to a history.
 
     ``batch`` holds the data columns, ``key`` and ``ts``; ``order`` names columns giving the
     order in which its pulls are applied (default: by ``ts``; landing order for streams).
-    Returns ``(new_open, newly_closed)``: the complete open set after the batch and the rows
-    that became closed in it.  Closed rows already stored are never touched.
+    ``starts`` holds ``key`` and ``valid_from`` of the versions stored so far.  A key never closes
+    without a successor, so its latest start is that of its open versions.
+
+    Returns the versions that the batch adds, and ``key, valid_from, valid_to`` of the stored
+    versions that it closes (None without ``starts``).  Nothing stored is written again.
     """
     order = list(order or [ts])
-    data_cols = [c for c in batch.columns if c not in order or c in (key, ts)]
-    data_cols = [c for c in data_cols if c not in VERSION_COLUMNS]
+    data_cols = [c for c in batch.columns if (c not in order or c in (key, ts)) and c not in VERSION_COLUMNS]
     occ_cols = list(dict.fromkeys([key, ts] + order))
 
     occurrences = batch.select(*occ_cols).distinct()
-    if open_rows is not None:
+    if starts is not None:
         # Only keys of the batch matter; where they are few, Spark broadcasts them and the stored
-        # open set is scanned, not shuffled.
-        batch_keys = occurrences.select(key).distinct()
-        open_start = (open_rows.join(batch_keys, key, "left_semi")
+        # starts are scanned, not shuffled.
+        open_start = (starts.join(occurrences.select(key).distinct(), key, "left_semi")
                       .groupBy(key).agg(F.max("valid_from").alias("_open_from")))
         occurrences = occurrences.join(open_start, key, "left")
     else:
@@ -67,27 +68,16 @@ def merge_pulls(batch: DataFrame, open_rows: DataFrame | None = None, *, key: st
     accepted = (occurrences
                 .withColumn("_threshold", threshold)
                 .filter(F.col("_threshold").isNull() | (F.col(ts) > F.col("_threshold")))
-                .withColumn("_next", F.lead(ts).over(Window.partitionBy(key).orderBy(ts)))
-                .drop("_threshold", "_open_from"))
+                .withColumn("_next", F.lead(ts).over(Window.partitionBy(key).orderBy(ts))))
 
-    new_rows = (batch.join(accepted, occ_cols, "inner")
+    versions = (batch.join(accepted.select(*occ_cols, "_next"), occ_cols, "inner")
                 .transform(lambda d: _with_versions(d, key, ts, F.col("_next")))
                 .select(*data_cols, *VERSION_COLUMNS))
-    new_closed = new_rows.filter(F.col("valid_to").isNotNull())
-    new_open = new_rows.filter(F.col("valid_to").isNull())
-
-    if open_rows is None:
-        return new_open, new_closed
-
-    close_at = accepted.groupBy(key).agg(F.min(ts).alias("_close_at"))
-    touched = open_rows.join(close_at, key, "left")
-    closed_now = (touched.filter(F.col("_close_at").isNotNull())
-                  .withColumn("valid_to", F.col("_close_at")).drop("_close_at")
-                  .select(*open_rows.columns))
-    still_open = touched.filter(F.col("_close_at").isNull()).drop("_close_at").select(*open_rows.columns)
-    # New attributes of later pulls become new columns, NULL in older versions.
-    return (still_open.unionByName(new_open, allowMissingColumns=True),
-            closed_now.unionByName(new_closed, allowMissingColumns=True))
+    if starts is None:
+        return versions, None
+    closures = (accepted.filter(F.col("_open_from").isNotNull())
+                .groupBy(key).agg(F.max("_open_from").alias("valid_from"), F.min(ts).alias("valid_to")))
+    return versions, closures
 
 
 def replay_history(rows: DataFrame, *, key: str = "primary_key", ts: str = "updated_at") -> DataFrame:
@@ -113,12 +103,21 @@ def current_rows(rows: DataFrame, *, key: str = "primary_key", ts: str = "update
     return rows.join(latest, [key, ts], "left_semi")
 
 
-def open_versions(history: DataFrame) -> DataFrame:
-    """Open versions of a stored history (``valid_to`` is NULL)."""
-    return history.filter(F.col("valid_to").isNull())
+def at_time(moment) -> Column:
+    """A naive time, given as text or datetime, as a literal that no session time zone shifts."""
+    return F.lit(str(moment)).cast("timestamp_ntz")
+
+
+def latest_pull(df: DataFrame, ts: str = "updated_at") -> DataFrame:
+    """Rows of the table's largest ``ts``.
+
+    That one value is looked up first, so that the filter is a literal which reaches the scan and
+    lets it skip all earlier pulls.
+    """
+    return df.filter(F.col(ts) == at_time(df.agg(F.max(ts)).first()[0]))
 
 
 def as_of(history: DataFrame, moment) -> DataFrame:
     """Versions current at ``moment``: started at or before it and not closed by then."""
-    t = F.lit(moment).cast("timestamp_ntz") if not isinstance(moment, Column) else moment
+    t = moment if isinstance(moment, Column) else at_time(moment)
     return history.filter((F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (F.col("valid_to") > t)))

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedwright.functions.keys import surrogate_key, uuid_text
+from feedwright.session import store
 from feedwright.sources.tables import read_documents
 from feedwright.sources.xml_shred import shred_documents
 
@@ -60,6 +61,15 @@ RAW_COLUMNS = {
     "case_personnel": ["case_id", "list_order", "title", "name", "primary_key", "updated_at"],
 }
 
+# The load table that each raw table extends.
+RAW_TO_LOAD = {
+    "bases": "base_loads",
+    "charge_codes": "charge_code_loads",
+    "cases": "case_loads",
+    "case_charges": "case_charge_loads",
+    "case_personnel": "case_personnel_loads",
+}
+
 
 # ----------------------------------------------------------------------------- parsing and rules
 
@@ -280,6 +290,11 @@ def _valid(spark: SparkSession, base_dir: str) -> DataFrame:
     return valid_documents(docs, parsed)
 
 
+def stored_valid(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The valid documents, parsed once and stored, for jobs that shred several tables from them."""
+    return store(_valid(spark, base_dir), "parsed-documents")
+
+
 def feed_contract_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every broken feed rule per landed document; a clean document has no row."""
     docs, parsed = _docs_and_parse(spark, base_dir)
@@ -349,7 +364,7 @@ def audit_rows(tables: dict[str, DataFrame]) -> DataFrame:
 
 def load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Audit of the feed loads: rows and columns per raw table and pull day."""
-    return audit_rows(raw_tables(_valid(spark, base_dir)))
+    return audit_rows(raw_tables(stored_valid(spark, base_dir)))
 
 
 PREVIEW_ROWS = 30
@@ -374,4 +389,4 @@ def preview(valid: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
 
 def preview_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """First 30 rows of the latest valid pull of each lookup feed."""
-    return preview(_valid(spark, base_dir))
+    return preview(stored_valid(spark, base_dir))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from feedwright.functions import rules
 from feedwright.functions.identity import case_key
-from feedwright.operators.history import as_of, replay_history
+from feedwright.operators.history import as_of, latest_pull, replay_history
 from feedwright.plans import warehouse as W
 from feedwright.sources.tables import (LOAD_SCHEMAS, REQUIRED_COLUMNS, TABLE_NAMES, read_documents,
                                        read_load, read_table)
@@ -36,12 +36,6 @@ def _strip(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
-def latest_pull(df: DataFrame) -> DataFrame:
-    """Rows of the table's largest ``updated_at`` (one broadcast scalar, a proven bound)."""
-    latest = df.agg(F.max("updated_at").alias("_latest"))
-    return df.join(F.broadcast(latest), F.col("updated_at") == F.col("_latest"), "left_semi")
-
-
 def _status() -> Column:
     return rules.case_status("trial_completion_date", "scheduled_trial_start_date")
 
@@ -49,15 +43,20 @@ def _status() -> Column:
 # ----------------------------------------------------------------------------- data quality
 
 def duplicate_key_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Surrogate keys occurring more than once within one pull of a raw table."""
+    """Surrogate keys occurring more than once within one pull of a raw table.
+
+    The keys are counted first; only rows of repeated ones are then compared in full.
+    """
     parts = []
     for table in W.LOAD_TABLES:
         df = W.keyed_load(spark, base_dir, table)
         data_cols = [c for c in df.columns if c != "primary_key"]
-        parts.append(df.groupBy("updated_at", "primary_key")
+        repeated = (df.groupBy(F.col("updated_at").alias("_at"), F.col("primary_key").alias("_key"))
+                    .agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1))
+        same = F.col("updated_at").eqNullSafe(F.col("_at")) & F.col("primary_key").eqNullSafe(F.col("_key"))
+        parts.append(df.join(repeated, same, "left_semi").groupBy("updated_at", "primary_key")
                      .agg(F.count(F.lit(1)).alias("n_rows"),
                           F.count_distinct(F.struct(*data_cols)).alias("n_distinct"))
-                     .filter(F.col("n_rows") > 1)
                      .select(F.lit(TABLE_NAMES[table]).alias("table_name"), "updated_at", "primary_key",
                              "n_rows", "n_distinct"))
     out = parts[0]

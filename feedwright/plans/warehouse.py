@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from feedwright.functions import rules
 from feedwright.functions.keys import surrogate_key
-from feedwright.operators.history import current_rows, replay_history
+from feedwright.operators.history import current_rows, latest_pull, replay_history
 from feedwright.sources.tables import KEY_COLUMNS, read_load
 
 # Key of a base row known to be a duplicate listing; excluded from the base lookup by default.
@@ -55,11 +55,6 @@ def keyed_load(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     return keyed(read_load(spark, base_dir, table), table)
 
 
-def history_of(df: DataFrame, table: str) -> DataFrame:
-    """Full type-2 history of a load table (all pulls replayed in time order)."""
-    return replay_history(keyed(df, table))
-
-
 def current_of(df: DataFrame, table: str) -> DataFrame:
     """The open rows of the history of a load table."""
     return current_rows(keyed(df, table))
@@ -225,10 +220,6 @@ def relations_from_current(current: dict[str, DataFrame], exclude_keys=None) ->
     return rel
 
 
-def current_from_loads(spark: SparkSession, base_dir: str, tables=LOAD_TABLES) -> dict[str, DataFrame]:
-    return {t: current_rows(keyed_load(spark, base_dir, t)) for t in tables}
-
-
 # ----------------------------------------------------------------------------- jobs (spark, dir)
 
 def _history_job(table: str):
@@ -301,16 +292,10 @@ def gold_inactive_cases(spark: SparkSession, base_dir: str) -> DataFrame:
     return gold_inactive(charges_with_article_job(spark, base_dir), inactive_with_base_job(spark, base_dir))
 
 
-def _latest_pull(df: DataFrame) -> DataFrame:
-    """Rows of the table's most recent pull (its largest ``updated_at``)."""
-    latest = df.agg(F.max("updated_at").alias("_latest"))
-    return df.join(F.broadcast(latest), F.col("updated_at") == F.col("_latest"), "left_semi")
-
-
 def latest_pull_active_cases(spark: SparkSession, base_dir: str) -> DataFrame:
     """The pending-case mart computed from the most recent case pull only."""
-    cases = _latest_pull(read_load(spark, base_dir, "case_loads"))
-    charges = _latest_pull(read_load(spark, base_dir, "case_charge_loads"))
+    cases = latest_pull(read_load(spark, base_dir, "case_loads"))
+    charges = latest_pull(read_load(spark, base_dir, "case_charge_loads"))
     awb = active_with_base(stage_cases_active(current_of(cases, "case_loads")), stg_bases(spark, base_dir))
     cwa = charges_with_article(stage_case_charges(current_of(charges, "case_charge_loads")),
                                stg_charge_codes(spark, base_dir))
@@ -319,8 +304,8 @@ def latest_pull_active_cases(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def latest_pull_inactive_cases(spark: SparkSession, base_dir: str) -> DataFrame:
     """The inactive-case mart computed from the most recent case pull only."""
-    cases = _latest_pull(read_load(spark, base_dir, "case_loads"))
-    charges = _latest_pull(read_load(spark, base_dir, "case_charge_loads"))
+    cases = latest_pull(read_load(spark, base_dir, "case_loads"))
+    charges = latest_pull(read_load(spark, base_dir, "case_charge_loads"))
     iwb = inactive_with_base(stage_cases_inactive(current_of(cases, "case_loads")), stg_bases(spark, base_dir))
     cwa = charges_with_article(stage_case_charges(current_of(charges, "case_charge_loads")),
                                stg_charge_codes(spark, base_dir))

@@ -156,8 +156,17 @@ def parse_document(body: str | None) -> dict:
     }
 
 
-def _parse_batches(batches, carry: list[str], body_col: str, status_col: str | None):
+DOCUMENTS_AT_ONCE = 16
+
+
+def _in_groups(batches):
+    """Parts of a few documents each: parsed documents take far more memory than their text."""
     for batch in batches:
+        yield from (batch.slice(start, DOCUMENTS_AT_ONCE) for start in range(0, batch.num_rows, DOCUMENTS_AT_ONCE))
+
+
+def _parse_batches(batches, carry: list[str], body_col: str, status_col: str | None):
+    for batch in _in_groups(batches):
         bodies = batch.column(body_col).to_pylist()
         statuses = batch.column(status_col).to_pylist() if status_col else [None] * len(bodies)
         out = {k: [] for k in ("well_formed", "has_doctype", "parse_error", "root_tag", "nodes")}

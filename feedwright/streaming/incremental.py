@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedwright.operators.history import VERSION_COLUMNS, merge_pulls
+from feedwright.operators.history import VERSION_COLUMNS
 from feedwright.operators.history_store import HistoryStore
 from feedwright.plans import feeds as FD
 from feedwright.plans import warehouse as W
@@ -34,13 +34,6 @@ from feedwright.sources import storage
 from feedwright.sources.landing import land_documents
 from feedwright.sources.tables import DOCUMENTS, read_documents
 
-RAW_TO_LOAD = {
-    "bases": "base_loads",
-    "charge_codes": "charge_code_loads",
-    "cases": "case_loads",
-    "case_charges": "case_charge_loads",
-    "case_personnel": "case_personnel_loads",
-}
 ORDER = ["landed_at", "doc_id"]
 LANDED_INDEX = T.StructType([f for f in DOCUMENTS.fields if f.name in FD.META] + [T.StructField("batch", T.LongType())])
 # Landing days per micro-batch when replaying an archive: a batch's fixed cost (a few dozen
@@ -133,18 +126,14 @@ class IncrementalRefresh:
         pull_counts(valid).write.mode("overwrite").parquet(self._path("pull_counts", f"batch={batch_id}"))
 
         for name, rows in (raw.items() if self.histories else ()):
-            store = self.store(RAW_TO_LOAD[name])
+            store = self.store(FD.RAW_TO_LOAD[name])
             info = store.commit_info()
             if info is not None and info["info"].get("stream_batch") == batch_id:
                 continue
             cols = FD.RAW_COLUMNS[name][:-2] + (["other_attrs"] if name == "cases" else []) + \
                 ["primary_key", "updated_at"] + ORDER
             rows = rows.select(*cols)
-            if info is None:
-                new_open, closed = merge_pulls(rows, key="primary_key", ts="updated_at", order=ORDER)
-                store.commit(new_open, closed, {"stream_batch": batch_id})
-            else:
-                store.apply(rows, order=ORDER, info={"stream_batch": batch_id})
+            store.apply(rows, order=ORDER, info={"stream_batch": batch_id})
 
     # ------------------------------------------------------------------ the stream
 

@@ -13,6 +13,7 @@ from feedwright.operators.history import current_rows, merge_pulls, replay_histo
 from feedwright.operators.history_store import HistoryStore
 from feedwright.plans import refresh as RF
 from feedwright.plans import warehouse as W
+from feedwright.sources import storage
 from tests.oracle import rows_of
 
 T0 = dt.datetime(2026, 1, 1, 6, 0, 0)
@@ -61,9 +62,8 @@ pull_lists = st.lists(
 def test_batch_in_landing_order_equals_sequential(spark, raw):
     pulls = [(T0 + dt.timedelta(days=d), rows) for d, rows in raw]
     df = _rows(spark, pulls)
-    new_open, closed = merge_pulls(df, order=["seq"])
-    got = _project(new_open.unionByName(closed))
-    assert got == simulate(pulls)
+    versions, _ = merge_pulls(df, order=["seq"])
+    assert _project(versions) == simulate(pulls)
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
@@ -72,10 +72,14 @@ def test_two_batches_equal_one_sequence(spark, tmp_path_factory, first, second):
     pulls1 = [(T0 + dt.timedelta(days=d), rows) for d, rows in first]
     pulls2 = [(T0 + dt.timedelta(days=d), rows) for d, rows in second]
     store = HistoryStore(spark, str(tmp_path_factory.mktemp("hist")))
-    store.commit(*merge_pulls(_rows(spark, pulls1), order=["seq"]))
+    store.apply(_rows(spark, pulls1), order=["seq"])
     second_df = _rows(spark, pulls2).withColumn("seq", F.col("seq") + 100)
     store.apply(second_df, order=["seq"])
-    assert _project(store.read()) == simulate(pulls1 + pulls2)
+    expected = simulate(pulls1 + pulls2)
+    assert _project(store.read()) == expected
+    assert _project(store.read_open()) == [row for row in expected if row[-1] is None]
+    store.compact()
+    assert _project(store.read()) == expected
 
 
 def test_in_order_pulls_equal_replay(spark):
@@ -101,7 +105,7 @@ def test_apply_latest_pull_equals_replay_and_is_idempotent(spark, sf001, tmp_pat
 def test_late_pull_is_ignored(spark, tmp_path):
     store = HistoryStore(spark, str(tmp_path / "h"))
     pulls = [(T0, [("a", "x")]), (T0 + dt.timedelta(days=2), [("a", "y")])]
-    store.commit(*merge_pulls(_rows(spark, pulls)))
+    store.apply(_rows(spark, pulls))
     late = _rows(spark, [(T0 + dt.timedelta(days=1), [("a", "late"), ("b", "new")])])
     store.apply(late)
     got = _project(store.read())
@@ -121,13 +125,30 @@ def test_fold_survives_a_stop(spark, sf0001, tmp_path):
     assert rows_of(store.read().select(*cols).toPandas()) == rows_of(replay_history(rows).select(*cols).toPandas())
 
 
-def test_uncommitted_batch_is_invisible(spark, tmp_path):
+def test_uncommitted_batch_is_invisible(spark, tmp_path, monkeypatch):
     store = HistoryStore(spark, str(tmp_path / "h"))
-    store.commit(*merge_pulls(_rows(spark, [(T0, [("a", "x")])])))
-    # A batch whose folders were written but whose commit marker never was.
-    new_open, closed = merge_pulls(_rows(spark, [(T0 + dt.timedelta(days=1), [("a", "y")])]), store.read_open())
-    new_open.write.mode("overwrite").parquet(str(tmp_path / "h" / "batch=1" / "_state=open"))
+    store.apply(_rows(spark, [(T0, [("a", "x")])]))
+    second = _rows(spark, [(T0 + dt.timedelta(days=1), [("a", "y")])])
+
+    def fail(*_):
+        raise OSError("stopped before the commit")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(storage, "write_text", fail)
+        store.apply(second)
     assert _project(store.read()) == [("a", "x", T0, T0, None)]
+    store.apply(second)
+    assert len(_project(store.read())) == 2
+
+
+def test_a_pull_writes_no_more_than_its_own_rows(spark, tmp_path):
+    store = HistoryStore(spark, str(tmp_path / "h"))
+    store.apply(_rows(spark, [(T0, [(f"k{n}", "x") for n in range(500)])]))
+    for day in range(1, 4):
+        done = store.apply(_rows(spark, [(T0 + dt.timedelta(days=day), [("k1", "y"), (f"new{day}", "z")])]))
+        own = [str(tmp_path / "h" / p) for p in done["parts"] if p.startswith(f"batch={day}-")]
+        assert spark.read.parquet(*own).count() == 3  # two new versions and the end of one
+    assert store.n_rows() == 506 and store.read_open().count() == 503
 
 
 def test_building_again_replaces_the_histories(spark, sf0001, tmp_path):
