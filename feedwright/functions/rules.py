@@ -113,3 +113,9 @@ def is_active_case() -> Column:
 def is_inactive_case() -> Column:
     """Unscheduled filter: no scheduled trial start ('' is not NULL)."""
     return F.col("scheduled_trial_start_date").isNull()
+
+
+def written_date(text) -> Column:
+    """Text that is exactly YYYY-MM-DD or MM/DD/YYYY and names a real day, as a date; else NULL."""
+    iso = F.regexp_replace(_c(text), r"^([0-9]{2})/([0-9]{2})/([0-9]{4})\z", "$3-$1-$2")
+    return F.when(iso.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), iso).try_cast("date")

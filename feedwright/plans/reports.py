@@ -9,6 +9,8 @@ aggregates (one row per key and pull), never over raw rows of a key.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -101,42 +103,30 @@ def lookup_fanout_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return bases.unionByName(codes).filter(F.col("n_current") > 1)
 
 
-def table_contract_check(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each raw load table against its declared columns, types and required values.
+def table_violations(df: DataFrame, table: str) -> DataFrame:
+    """One row per rule that a raw load table may break: columns, types, required values, rows at all.
 
-    Schemas are compared from metadata; the value rules take one aggregate pass per table.
+    Schemas are compared from metadata; the value rules take one aggregate pass.
     """
-    parts = []
-    for table in W.LOAD_TABLES:
-        df = read_table(spark, base_dir, table)
-        declared = LOAD_SCHEMAS[table]
-        actual = {f.name: f.dataType for f in df.schema.fields}
-        missing = [f.name for f in declared.fields if f.name not in actual]
-        wrong = [f.name for f in declared.fields if f.name in actual and actual[f.name] != f.dataType]
-        required = [c for c in REQUIRED_COLUMNS[table] if c in actual]
-        any_null = None
-        for c in required:
-            cond = F.col(c).isNull()
-            any_null = cond if any_null is None else (any_null | cond)
-        agg = df.agg(
-            (F.count_if(any_null) if any_null is not None else F.lit(0)).cast("bigint").alias("null_required"),
-            F.count(F.lit(1)).alias("_n"),
-        )
-        name = TABLE_NAMES[table]
-        parts.append(agg.select(F.inline(F.array(
-            F.struct(F.lit(name).alias("table_name"), F.lit("missing_column").alias("rule"),
-                     F.lit(len(missing)).cast("bigint").alias("violations")),
-            F.struct(F.lit(name).alias("table_name"), F.lit("wrong_type").alias("rule"),
-                     F.lit(len(wrong)).cast("bigint").alias("violations")),
-            F.struct(F.lit(name).alias("table_name"), F.lit("null_required").alias("rule"),
-                     F.col("null_required").alias("violations")),
-            F.struct(F.lit(name).alias("table_name"), F.lit("empty").alias("rule"),
-                     F.when(F.col("_n") == 0, 1).otherwise(0).cast("bigint").alias("violations")),
-        ))))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    declared = {f.name: f.dataType for f in LOAD_SCHEMAS[table]}
+    actual = {f.name: f.dataType for f in df.schema}
+    missing = len(declared.keys() - actual.keys())
+    wrong = sum(actual[c] != kind for c, kind in declared.items() if c in actual)
+    any_null = F.lit(False)
+    for c in REQUIRED_COLUMNS[table]:
+        if c in actual:
+            any_null = any_null | F.col(c).isNull()
+    found = df.agg(F.count_if(any_null).alias("nulls"), F.count(F.lit(1)).alias("n"))
+    rules_ = {"missing_column": F.lit(missing), "wrong_type": F.lit(wrong), "null_required": F.col("nulls"),
+              "empty": (F.col("n") == 0).cast("int")}
+    return found.select(F.inline(F.array(*(
+        F.struct(F.lit(TABLE_NAMES[table]).alias("table_name"), F.lit(rule).alias("rule"),
+                 n.cast("bigint").alias("violations")) for rule, n in rules_.items()))))
+
+
+def table_contract_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each raw load table against its declared columns, types and required values."""
+    return reduce(DataFrame.unionByName, [table_violations(read_table(spark, base_dir, t), t) for t in W.LOAD_TABLES])
 
 
 def late_landings(spark: SparkSession, base_dir: str, bucket_hours: int = 24) -> DataFrame:
@@ -192,7 +182,7 @@ def case_lifecycle(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _day_runs(cases: DataFrame) -> DataFrame:
+def day_runs(cases: DataFrame) -> DataFrame:
     """Rows of each pull day's last run (a rerun replaces the earlier run that day)."""
     day_last = cases.groupBy(F.to_date("updated_at").alias("_day")).agg(F.max("updated_at").alias("_last"))
     return cases.join(day_last, F.col("updated_at") == F.col("_last"), "left_semi") \
@@ -208,7 +198,7 @@ def _consecutive(days: DataFrame, col: str) -> DataFrame:
 def case_status_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
     """How cases move between pending, scheduled, completed and absent between pull days."""
     cases = with_case_key(read_load(spark, base_dir, "case_loads"))
-    runs = _day_runs(cases)
+    runs = day_runs(cases)
     rank = (F.when(_status() == "completed", 3).when(_status() == "scheduled", 2).otherwise(1))
     per_day = runs.groupBy("case_key", "pull_day").agg(F.max(rank).alias("_rank"))
     days = _consecutive(runs.select("pull_day"), "pull_day")
@@ -351,13 +341,16 @@ def verdicts_by_article(spark: SparkSession, base_dir: str) -> DataFrame:
     return counts.withColumn("share", F.col("n_cases") / F.sum("n_cases").over(per_article))
 
 
+def listed_people(personnel: DataFrame) -> DataFrame:
+    """``role, case_id, person`` for every name in a personnel row's list."""
+    people = personnel.select(_strip(F.replace(F.col("title"), F.lit(":"), F.lit(""))).alias("role"), "case_id",
+                              F.explode(F.split(F.col("name"), ",")).alias("_field"))
+    return people.select("role", "case_id", _strip(F.col("_field")).alias("person")).filter(F.col("person") != "")
+
+
 def personnel_case_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cases naming each listed person under each role at the latest pull (all names count)."""
-    rows = latest_pull(read_load(spark, base_dir, "case_personnel_loads"))
-    strip = _strip
-    people = rows.select(strip(F.replace(F.col("title"), F.lit(":"), F.lit(""))).alias("role"), "case_id",
-                         F.explode(F.split(F.col("name"), ",")).alias("_field"))
-    people = people.select("role", "case_id", strip(F.col("_field")).alias("person")).filter(F.col("person") != "")
+    people = listed_people(latest_pull(read_load(spark, base_dir, "case_personnel_loads")))
     return people.groupBy("role", "person").agg(F.count_distinct("case_id").alias("n_cases"))
 
 
