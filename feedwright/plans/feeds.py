@@ -351,7 +351,7 @@ AUDIT_TABLES = ["bases", "charge_codes", "cases", "case_charges", "case_personne
 def audit_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows and columns written per raw table and pull day."""
     parts = []
-    for name in AUDIT_TABLES:
+    for name in (n for n in AUDIT_TABLES if n in tables):
         cols = F.array(*[F.lit(c) for c in RAW_COLUMNS[name]])
         parts.append(tables[name].groupBy(F.to_date("updated_at").alias("pull_date"))
                      .agg(F.count(F.lit(1)).alias("num_rows"))

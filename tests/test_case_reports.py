@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from feedwright.plans import case_reports as C
 from feedwright.plans import feeds as FD
 from feedwright.plans import raw_tables as RT
+from feedwright.plans import refresh as RF
+from feedwright.plans import warehouse as W
 from feedwright.plans.sql import statement
 from feedwright.sources.tables import read_documents
 from tests.oracle import assert_same, duck
@@ -45,3 +47,12 @@ def test_broken_pulls_replace_nothing(spark, sf0001, tmp_path):
         RT.replace_raw_tables(spark, str(tmp_path), broken, pulls)
     after = RT.raw_table_paths(spark, str(tmp_path))
     assert all(after[t] == before[t] for t in ("cases", "case_charges", "case_personnel")) and after["bases"] != before["bases"]
+
+
+def test_refresh_loads_whole_pulls_and_names_its_marts(spark, sf0001, tmp_path):
+    done = {r.relation: r.num_rows for r in RF.refresh(spark, read_documents(spark, sf0001), str(tmp_path)).collect()}
+    audit = spark.read.parquet(str(tmp_path / "audit")).groupBy("table_name").agg(F.sum("num_rows").alias("n")).collect()
+    assert {r.table_name: r.n for r in audit} == {t: done[f"raw_{t}"] for t in RT.raw_table_paths(spark, str(tmp_path))}
+    assert done["raw_cases"] > 0
+    for name in W.MART_NAMES:
+        assert spark.table(name).count() == done[name] > 0
