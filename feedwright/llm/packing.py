@@ -18,6 +18,8 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import compress, pairwise
+from operator import not_
 
 import numpy as np
 import pandas as pd
@@ -48,29 +50,28 @@ class WordEncoder:
         normalizer = self.tokenizer.normalizer
         self.ignores_case = normalizer is not None and normalizer.normalize_str("AZ") == "az"
         self.known_words = known_words
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
 
-    def _encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+    def _encode_words(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
         for start in range(0, len(words), 1000):
             some = words[start:start + 1000]
-            found = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
-            ids = np.array(found.ids, self.dtype)
-            begins = np.cumsum([0, *(len(w) + 1 for w in some)])
-            at = np.searchsorted([x for x, _ in found.offsets], begins)
-            yield from ((w, ids[at[k]:at[k + 1]].tobytes()) for k, w in enumerate(some))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, as little-endian integers of ``dtype``."""
-        if self.ignores_case:
-            texts = [t.encode("utf-8", "replace").lower().decode() for t in texts]  # A to Z only
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = dict(self._encode_words([w for w in set().union(*split) - self.known.keys() if w]))
-        new[""] = b""
+            decoded = [w.decode("utf-8", "replace") for w in some]
+            found = self.tokenizer.encode(" ".join(decoded), add_special_tokens=False)
+            ids = np.array(found.ids, self.dtype).tobytes()
+            begins = np.cumsum([0, *(len(w) + 1 for w in decoded)])
+            at = np.searchsorted([x for x, _ in found.offsets], begins) * self.dtype.itemsize
+            yield from zip(some, (ids[low:high] for low, high in pairwise(at.tolist())), strict=True)
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each UTF-8 text, as little-endian integers of ``dtype``."""
+        split = [(t.lower() if self.ignores_case else t).split() for t in texts]  # lowers A to Z only
+        found = [list(map(self.known.get, words)) for words in split]
+        unknown = set().union(*(compress(words, map(not_, ids)) for words, ids in zip(split, found, strict=True)))
+        new = dict(self._encode_words(list(unknown)))
         if len(self.known) < self.known_words:
             self.known.update(new)
-            new = {}
-        look = self.known.__getitem__ if not new else lambda w: self.known[w] if w in self.known else new[w]
-        return [b"".join(map(look, words)) for words in split]
+        return [b"".join([known or new[word] for word, known in zip(words, ids, strict=True)])
+                for words, ids in zip(split, found, strict=True)]
 
 
 @lru_cache(maxsize=1)
@@ -90,8 +91,8 @@ def token_pieces(documents: DataFrame, tokenizer: str, text: str = "text", sourc
         encoder = word_encoder(tokenizer)
         end, width = np.array([end_id], encoder.dtype).tobytes(), encoder.dtype.itemsize
         for rows in batches:
-            for first in range(0, len(rows), 1500):
-                some, out = rows.iloc[first:first + 1500], []
+            for first in range(0, len(rows), 200):
+                some, out = rows.iloc[first:first + 200], []
                 for doc_id, queue, ids in zip(some["doc_id"], some["queue"], encoder.encode(list(some["text"])), strict=True):
                     ids += end
                     total = len(ids) // width
@@ -101,7 +102,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, text: str = "text", sourc
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", F.coalesce(F.col(source).cast("string"), F.lit("")).alias("queue"),
-                            F.coalesce(text, F.lit("")).alias("text")).mapInPandas(
+                            F.coalesce(text, F.lit("")).cast("binary").alias("text")).mapInPandas(
         pieces, f"doc_id {kind}, queue string, start long, length long, doc_tokens long, ids binary")
 
 
