@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from feedwright.functions import rules
 from feedwright.operators.history import at_time, latest_pull
+from feedwright.plans import feeds
 from feedwright.plans.reports import case_lifecycle, day_runs, listed_people, with_case_key
+from feedwright.session import store
 from feedwright.sources.tables import read_load
 
 CONTENT = ["case_key", "case_type", "scheduled_trial_start_date", "scheduled_trial_end_date",
@@ -98,3 +100,53 @@ def trial_length_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
         F.avg(span).alias("mean_span_error"), F.avg(F.abs(span)).alias("mean_abs_span_error"),
         F.count("completed").alias("n_completed"),
         F.avg(actual).alias("mean_completion_error"), F.avg(F.abs(actual)).alias("mean_abs_completion_error"))
+
+
+DETAILS = ["base_code", "case_type", "trial_completion_date", "verdict", "forum", "sentence", "codes"]
+
+
+def register_of_cases(cases: DataFrame, charges: DataFrame, bases: DataFrame) -> DataFrame:
+    """One row per case among raw case rows: its span on the docket, state, latest details and charges.
+
+    A case with a result shows its newest row that carries one.  Base names are those of the last
+    day with base rows up to that row.  Equally new rows are settled by their values, NULL first.
+    """
+    codes = charges.groupBy(F.col("case_id").alias("fk_id")).agg(F.array_sort(F.collect_set("code")).alias("codes"))
+    rows = with_case_key(cases).join(codes, "fk_id", "left").withColumn(
+        "codes", F.coalesce("codes", F.array().cast("array<string>")))
+    newest = F.struct((at_time("9999-12-31") - F.col("updated_at")).alias("age"), "updated_at", *DETAILS)
+    concluded = F.min(F.when(F.col("trial_completion_date").isNotNull(), newest))
+    spans = store(rows.groupBy("case_key").agg(
+        F.to_date(F.min("updated_at")).alias("first_seen"), F.to_date(F.max("updated_at")).alias("last_seen"),
+        F.coalesce(concluded, F.min(newest)).alias("row")), "case-spans")
+    last_day = spans.agg(F.max("last_seen")).first()[0]
+    details = spans.select("case_key", "first_seen", "last_seen", F.to_date("row.updated_at").alias("day"),
+                           *[f"row.{name}" for name in DETAILS])
+
+    named = bases.groupBy(F.to_date("updated_at").alias("base_day"), F.col("base").alias("base_code")).agg(
+        F.array_sort(F.collect_set("base_name")).alias("base_names"))
+    base_days = bases.select(F.to_date("updated_at").alias("day")).distinct().withColumn("base_day", F.col("day"))
+    up_to_day = Window.orderBy("day")  # one row per day
+    days = (details.select("day").distinct().join(base_days, "day", "full")
+            .withColumn("base_day", F.last("base_day", True).over(up_to_day)))
+    disposition = (F.when(F.col("trial_completion_date").isNotNull(), "concluded")
+                   .when(F.col("last_seen") == F.lit(last_day).cast("date"), "open").otherwise("removed"))
+    return (details.join(days, "day", "left").join(named, ["base_day", "base_code"], "left")
+            .select("case_key", disposition.alias("disposition"), "first_seen", "last_seen", "base_code",
+                    F.coalesce("base_names", F.array().cast("array<string>")).alias("base_names"),
+                    *DETAILS[1:]))
+
+
+def case_register(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every case ever on the docket, archived or newly landed, stored and published as ``case_register``."""
+    landed = feeds.raw_tables(feeds.stored_valid(spark, base_dir))
+
+    def rows(load: str, table: str, *columns: str) -> DataFrame:
+        return read_load(spark, base_dir, load).select(*columns).unionByName(landed[table].select(*columns))
+
+    register = store(register_of_cases(
+        rows("case_loads", "cases", "fk_id", "name_last", "name_first", *DETAILS[:-1], "updated_at"),
+        rows("case_charge_loads", "case_charges", "case_id", "code"),
+        rows("base_loads", "bases", "base", "base_name", "updated_at")), "case-register")
+    register.createOrReplaceTempView("case_register")
+    return register
