@@ -198,6 +198,22 @@ def test_main_text():
     assert main_text.page_lines(None) == main_text.page_lines("<p> ") == (False, [])
 
 
+@pytest.mark.parametrize("wrapper", ["form id=aspnetForm", "div class='content-sidebar-wrap'", "div class=has-sidebar"])
+@pytest.mark.parametrize("mark", ["main", "article"])
+def test_wrappers_of_the_article_stay(wrapper, mark):
+    html = (f"<{wrapper}><nav>menu</nav><{mark}><p>The story<form>mail</form></{mark}>"
+            f"<div class=sidebar><article>More</article></div></{wrapper.split()[0]}>")
+    assert main_text.page_lines(html) == (True, ["The story"])
+    assert main_text.page_lines(f"<main><h1>Title</h1>{html}</main>") == (True, ["Title", "The story"])
+
+
+def test_articles_of_sidebars_and_comments_go():
+    for other in ("<aside><article>{}</article></aside>", "<div id=comments class=comments-area><article>{}</article></div>",
+                  "<div class=comment-list><article class=comment>{}</article></div>"):
+        assert main_text.page_lines("<div>The story</div>" + other.format("much longer than the story")) == (False, ["The story"])
+    assert main_text.page_lines("<div>The story</div><div class=related-posts><article>More</article></div>") == (False, ["The story"])
+
+
 def test_neighbours_share_site_lines(spark):
     pages = [(i, f"http://a.example/{i // 3}/{i}", f"<div>Site</div><div>Story {i}</div>") for i in range(70)]
     pages += [(100, "http://b.example/x", "<p>Site"), (101, None, None)]
