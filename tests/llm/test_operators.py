@@ -214,6 +214,11 @@ def test_articles_of_sidebars_and_comments_go():
     assert main_text.page_lines("<div>The story</div><div class=related-posts><article>More</article></div>") == (False, ["The story"])
 
 
+@pytest.mark.parametrize("element", ["<svg width='1'/>", "<svg-icon name=x></svg-icon>", "<template-x></template-x>", "<svg><path/></svg>"])
+def test_text_after_drawings_and_custom_elements_stays(element):
+    assert main_text.page_lines(f"<p>one {element} two<p>three<svg><text>no</text></svg>") == (False, ["one two", "three"])
+
+
 def test_neighbours_share_site_lines(spark):
     pages = [(i, f"http://a.example/{i // 3}/{i}", f"<div>Site</div><div>Story {i}</div>") for i in range(70)]
     pages += [(100, "http://b.example/x", "<p>Site"), (101, None, None)]
