@@ -84,12 +84,13 @@ def with_keepers(documents: DataFrame, text: str = "text", block_bytes: int = BL
 
 
 def drop_copies(documents: DataFrame, text: str = "text") -> DataFrame:
-    """The documents without exact copies, all columns as they were."""
+    """The documents without exact copies, all columns as they were; a null doc_id is an id like any other."""
     sha = "_text_sha256"
     keys = ["doc_id", sha]
-    kept = with_keepers(documents, text).filter("kept").select("doc_id", F.col("text_sha256").alias(sha))
+    kept = with_keepers(documents, text).filter("kept").select(F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_sha256"))
     return (documents.withColumn(sha, F.sha2(F.coalesce(F.col(text), F.lit("")).cast("binary"), 256))
-            .join(kept, keys, "left_semi").dropDuplicates(keys).select(documents.columns))
+            .join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (F.col(sha) == F.col("_kept_sha256")), "left_semi")
+            .dropDuplicates(keys).select(documents.columns))
 
 
 def exact_copies(spark, base_dir: str) -> DataFrame:

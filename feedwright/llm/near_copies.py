@@ -197,24 +197,28 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, bucket_rows:
     return every.repartition("mask", "value").mapInPandas(link, "a long, b long").distinct()
 
 
+def _groups_of(rows: DataFrame, max_bits: int) -> DataFrame:
+    """The group of every distinct fingerprint: ``print, component_id, lowest``, its smallest doc_id and fingerprint."""
+    firsts = store(rows.groupBy("print").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
+    links = store(fingerprint_links(firsts.select("print"), max_bits), "fingerprint-links")
+    edges = links.select(F.col("a").cast("string"), F.col("b").cast("string"))
+    groups = connected_components(edges, edges.select(F.explode(F.array("a", "b")).alias("node")))
+    named = store(firsts.join(groups.select(F.col("node").cast("long").alias("print"), "component"), "print", "left")
+                  .withColumn("component", F.coalesce("component", F.col("print").cast("string"))), "groups")
+    smallest = named.groupBy("component").agg(F.min("first").alias("component_id"), F.min("print").alias("lowest"))
+    return named.join(smallest, "component").select("print", "component_id", "lowest")
+
+
 def near_groups(documents: DataFrame, text: str = "text", shingle_words: int = SHINGLE_WORDS,
                 max_bits: int = MAX_BITS) -> DataFrame:
     """Group documents linked by fingerprints that differ in at most ``max_bits`` bits.
 
     Returns one row per input row: ``doc_id``, ``fingerprint`` as 16 hex digits and
-    ``component_id``, the smallest doc_id of the group.  Texts without words share fingerprint 0
-    and are linked like any others.
+    ``component_id``, the smallest doc_id of the group, null if none has an id.  Texts without
+    words share fingerprint 0 and are linked like any others.
     """
     rows = store(documents.select("doc_id", simhash(text, shingle_words).alias("print")), "fingerprints")
-    firsts = store(rows.groupBy("print").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
-    links = store(fingerprint_links(firsts.select("print"), max_bits), "fingerprint-links")
-    edges = links.select(F.col("a").cast("string"), F.col("b").cast("string"))
-    groups = connected_components(edges, edges.select(F.explode(F.array("a", "b")).alias("node")))
-    named = store(firsts.join(groups.select(F.col("node").cast("long").alias("print"), "component"), "print", "left")
-                  .withColumn("component", F.coalesce("component", F.col("print").cast("string"))), "groups")
-    smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
-    ids = named.join(smallest, "component").select("print", "component_id")
-    return rows.join(ids, "print").select(
+    return rows.join(_groups_of(rows, max_bits), "print").select(
         "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
 
 
@@ -222,10 +226,19 @@ def drop_near_copies(documents: DataFrame, text: str = "text", shingle_words: in
                      max_bits: int = MAX_BITS) -> DataFrame:
     """One document of each group, the one with the smallest doc_id, all columns as they were.
 
-    Rows that share a doc_id count as one document.
+    Rows that share a doc_id count as one document.  Rows without one are documents of their own,
+    and one of them stays where nobody in the group has an id.
     """
-    kept = near_groups(documents, text, shingle_words, max_bits).filter("doc_id = component_id").select("doc_id")
-    return documents.join(kept, "doc_id", "left_semi").select(documents.columns)
+    rows = store(documents.select("doc_id", simhash(text, shingle_words).alias("print")), "fingerprints")
+    groups = store(_groups_of(rows, max_bits), "fingerprint-groups")
+    kept = rows.join(groups, "print").filter("doc_id = component_id").select("doc_id")
+    named = documents.join(kept, "doc_id", "left_semi").select(documents.columns)
+    if rows.filter("doc_id is null").isEmpty():
+        return named
+    own = "_fingerprint"
+    lowest = groups.filter("component_id is null and print = lowest").select(F.col("print").alias(own))
+    return named.unionByName(documents.filter("doc_id is null").withColumn(own, simhash(text, shingle_words))
+                             .join(lowest, own, "left_semi").dropDuplicates([own]).select(documents.columns))
 
 
 def near_copies(spark, base_dir: str) -> DataFrame:

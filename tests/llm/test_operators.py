@@ -100,6 +100,18 @@ def test_repeated_rows_leave_one(documents, nothing, texts):
     assert exact_copies.drop_copies(nothing).count() == 0
 
 
+def test_documents_without_id_stay(spark):
+    long = " ".join(f"word{i}" for i in range(400))
+    rows = [(None, "a text of its own"), (None, long), (None, long), (None, f"{long} more"), (None, "named twice"), (7, "named twice"), (8, "x y z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    exact = exact_copies.drop_copies(docs)
+    assert sorted(map(tuple, exact.collect()), key=str) == sorted(
+        [(None, "a text of its own"), (None, long), (None, f"{long} more"), (7, "named twice"), (8, "x y z")], key=str)
+    for given in (docs, exact):
+        near = [tuple(r) for r in near_copies.drop_near_copies(given).collect()]
+        assert len(near) == 4 and {(None, "a text of its own"), (7, "named twice"), (8, "x y z")} < set(near)
+
+
 def test_gray_index_connects_like_brute_force():
     draw = np.random.default_rng(7)
     flips = np.uint64(1) << draw.integers(0, 64, (3, 900)).astype(np.uint64)
