@@ -64,7 +64,8 @@ class WordEncoder:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text, as little-endian integers of ``dtype``."""
-        split = [(t.lower() if self.ignores_case else t).split() for t in texts]  # lowers A to Z only
+        # Lowers A to Z only.  Special tokens such as <|endoftext|> are found before case is ignored.
+        split = [(t.lower() if self.ignores_case and b"<|" not in t else t).split() for t in texts]
         found = [list(map(self.known.get, words)) for words in split]
         unknown = set().union(*(compress(words, map(not_, ids)) for words, ids in zip(split, found, strict=True)))
         new = dict(self._encode_words(list(unknown)))

@@ -23,7 +23,7 @@ def texts():
     draw = random.Random(5)
     words = ["river", "stone", "Zug", "été", "a", "of", "42", "niño", "x-ray", "THE"]
     rows = [" ".join(draw.choices(words, k=draw.choice([1, 4, 30, 400]))) for _ in range(60)]
-    return [*rows, *rows[:8], rows[0], None, "", " \n ", "a b c d e " * 9000]
+    return [*rows, *rows[:8], rows[0], None, "", " \n ", "a b c d e " * 9000, "The <|ENDOFTEXT|> End<|endoftext|>THE"]
 
 
 @pytest.fixture(scope="module")
