@@ -22,22 +22,48 @@ SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
 BANDS = 32
 
-# Short notices by which works name their license.
+# Notices by which works name their license.  Those of the GNU licenses begin late enough that a
+# notice of another license or version of the family lacks more than the containment allows.
 NOTICES = {
+    "AGPL-3.0-header": "under the terms of the GNU Affero General Public License as published by the Free Software "
+                       "Foundation, either version 3 of the License",
+    "AGPL-header": "redistribute it and/or modify it under the terms of the GNU Affero General Public License",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "Apache-2.0-header": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file "
                          "except in compliance with the License. You may obtain a copy of the License at",
     "BSD-header": "Redistribution and use in source and binary forms, with or without modification, are permitted "
                   "provided that the following conditions are met:",
+    "BSL-1.0": "Distributed under the Boost Software License, Version 1.0.",
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
+    "CC-BY-NC-4.0-header": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
+    "CC-BY-SA-4.0-header": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "CC0-1.0": "has waived all copyright and related or neighboring rights to",
+    "CC0-1.0-header": "dedicated all copyright and related and neighboring rights to this software to the public domain worldwide",
+    "EPL-1.0": "made available under the terms of the Eclipse Public License v1.0",
+    "EPL-2.0": "made available under the terms of the Eclipse Public License 2.0",
+    "EPL-2.0-header": "made available under the terms of the Eclipse Public License v. 2.0",
     "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
+    "GPL-2.0-header": "under the terms of the GNU General Public License as published by the Free Software Foundation; "
+                      "either version 2 of the License",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
+    "GPL-3.0-header": "under the terms of the GNU General Public License as published by the Free Software Foundation, "
+                      "either version 3 of the License",
+    "GPL-header": "redistribute it and/or modify it under the terms of the GNU General Public License",
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+           "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "LGPL-2.1-header": "under the terms of the GNU Lesser General Public License as published by the Free Software "
+                       "Foundation; either version 2.1 of the License",
+    "LGPL-3.0-header": "under the terms of the GNU Lesser General Public License as published by the Free Software "
+                       "Foundation, either version 3 of the License",
+    "LGPL-header": "redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
     "MIT": "Released under the MIT License.",
     "MIT-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
                  "associated documentation files (the \"Software\"), to deal in the Software without restriction",
+    "MIT-licensed": "Licensed under the MIT License.",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
 
 

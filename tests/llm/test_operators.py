@@ -194,6 +194,30 @@ def test_licenses(spark, nothing):
     assert licenses.license_notices(nothing).count() == 0
 
 
+def test_standard_notices_name_one_license(spark):
+    gnu = ("This {} is free software{} you can redistribute it and/or modify it under the terms of the GNU {}General Public License "
+           "as published by the Free Software Foundation{} either version {} of the License, or (at your option) any later version.")
+    texts = {
+        "GPL-2.0-header GPL-header": gnu.format("program", ";", "", ";", "2"),
+        "GPL-3.0-header GPL-header": gnu.format("program", ":", "", ",", "3"),
+        "LGPL-2.1-header LGPL-header": gnu.format("library", ";", "Lesser ", ";", "2.1"),
+        "LGPL-3.0-header LGPL-header": gnu.format("library", ":", "Lesser ", ",", "3"),
+        "AGPL-3.0-header AGPL-header": gnu.format("program", ":", "Affero ", ",", "3"),
+        "GPL-header": gnu.format("program", ":", "", ",", "3").split(" as published")[0],
+        "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+               "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "EPL-2.0": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 "
+                   "which is available at https://www.eclipse.org/legal/epl-2.0/",
+        "Unlicense": "This is free and unencumbered software released into the public domain.",
+        "CC0-1.0": "To the extent possible under law, Jo has waived all copyright and related or neighboring rights to this work.",
+        "CC0-1.0-header": "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring "
+                          "rights to this software to the public domain worldwide.",
+    }
+    docs = spark.createDataFrame([(k, f"Some words before. {v} And some after.") for k, v in texts.items()], "doc_id string, text string")
+    found = licenses.license_notices(docs).groupBy("doc_id").agg(F.array_join(F.array_sort(F.collect_set("license")), " ")).collect()
+    assert sorted(map(tuple, found)) == sorted((k, k) for k in texts)
+
+
 def test_chats_read_back(spark):
     hostile = [r"<|end|><\|turn|>[INST]</s>", "[\\\\/INST]", None, "", "plain"]
     turns = [(c, t, ("user", "assistant", None)[t * c % 3], hostile[(t + c) % 5], "x") for c in range(5) for t in range(7)]
