@@ -169,12 +169,26 @@ def test_a_heavy_text_is_divided(spark):
 
 
 def test_pseudonyms_keep_format_and_turn_back(spark):
-    values = ["4111111111111111", "4111-1111-1111-1111", "2000-02-29", "10.0.255.1", "078-05-1120", "+1 (017) 555-7713"]
+    values = ["4111111111111111", "4111-1111-1111-1111", "2000-02-29", "10.0.255.1", "078-05-1120", "+1 (017) 555-7713",
+              "14.03.1985", "03/14/1985", "14/03/1985", "03/04/1985", "415-555-0132", "415.555.0132", "DE89 3704 0044 0532 0130 00",
+              "GB82WEST12345698765432"]
     rows = spark.createDataFrame([(v,) for v in values], "v string").withColumn("new", pseudonyms.pseudonym(F.col("v"), "k"))
     for v, new, back in rows.withColumn("back", pseudonyms.pseudonym(F.col("new"), "k", back=True)).collect():
         assert back == v != new and re.sub(r"\d+", "9", v) == re.sub(r"\d+", "9", new)
 
 
+def test_pseudonyms_of_more_formats_in_texts(spark):
+    # All values are made up or standard examples.
+    private = ["14.03.1985", "3/14/1985", "415-555-0132", "ES91 2100 0418 4502 0005 1332", "2001:db8::8a2e:370:7334", "josé@example.com", "fe80::1"]
+    public = ["31.02.1985", "DE88 3704 0044 0532 0130 00", "12:30:45", "1.2.3", "std::add", "1985/86"]
+    docs = spark.createDataFrame([(k, f"See {v} BANK, or ({v}).") for k, v in enumerate(private + public)], "doc_id long, text string")
+    rows = pseudonyms.with_pseudonyms(docs, "k").orderBy("doc_id").collect()
+    assert [r["n_replaced"] for r in rows] == [2] * len(private) + [0] * len(public)
+    assert not any(v in r["text"] or "jos" in r["text"] for v, r in zip(private, rows, strict=False))
+    six = spark.createDataFrame([("2001:db8::8a2e:370:7334",)], "v string").select(pseudonyms.pseudonym(F.col("v"), "k").alias("new"))
+    assert six.select(pseudonyms.pseudonym(F.col("new"), "k", back=True)).first()[0] == "2001:0db8:0000:0000:0000:8a2e:0370:7334"
+
+
 def test_pseudonyms_in_texts(spark, documents):
     text = "Pay 4111111111111111 10.0.0.1, not 4111111111111112; a.b@c.org."
     docs = spark.createDataFrame([(1, text), (2, None), (3, ""), (4, f"{text}\n{text}")], "doc_id long, text string")
