@@ -276,6 +276,17 @@ def test_neighbours_share_site_lines(spark):
     assert {r["page_id"]: r["text"] for r in rows} == {i: f"Story {i}" for i in range(70)} | {100: "Site", 101: ""}
 
 
+def test_copies_of_a_page_keep_its_article(spark):
+    story = [f"Part {i} of a story that many pages tell" for i in range(12)]
+    texts = {i: story for i in range(70)}
+    texts |= {i: [*story, f"Read {i} times"] for i in range(100, 180)}
+    texts |= {200: ["Another story"]}
+    pages = [(i, f"http://a.example/{i}", "".join(f"<p>{line}" for line in ["Site", *lines])) for i, lines in texts.items()]
+    rows = main_text.main_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert len(rows) == len(pages)
+    assert {r["page_id"]: r["text"].split("\n") for r in rows} == texts
+
+
 def test_quality_learns_from_a_part(spark, data_root):
     rows = quality.quality_scores(spark, f"{data_root}/sf0.1").join(spark.read.parquet(f"{data_root}/sf0.1/labels.parquet"), "doc_id")
     right = rows.filter("held_out").agg(F.avg((F.col("predicted") == F.col("quality")).cast("int"))).first()[0]
