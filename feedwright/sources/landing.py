@@ -1,26 +1,28 @@
 """The landing zone: fetched documents are appended here and streamed from here.
 
 A fetcher appends each group of responses as new Parquet files; the incremental refresh reads
-the folder with Structured Streaming, which picks files up in arrival order.
+the folder with Structured Streaming between appends, so a batch holds whole groups.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def land_documents(docs: DataFrame, landing: str, group: str = "hour") -> int:
+def land_documents(docs: DataFrame, landing: str, group: str = "hour") -> Iterator[int]:
     """Append documents to ``landing`` one landing group at a time, in landing order.
 
     ``group`` is the granularity of the appends ('hour' or 'day' of ``landed_at``).  The
     list of groups is metadata (one value per hour or day) and is read on the driver; the
-    documents themselves are written by Spark.  Returns the number of appends.
+    documents themselves are written by Spark, as several files sorted by range where a group
+    is large.  Yields the number of appends so far after each one, before the next begins.
     """
     unit = {"hour": "hour", "day": "day"}[group]
     slot = F.date_trunc(unit, F.col("landed_at").cast("timestamp"))
     slots = [r[0] for r in docs.select(slot.alias("s")).distinct().orderBy("s").collect()]
-    for s in slots:
-        (docs.filter(slot == F.lit(s)).orderBy("landed_at", "doc_id").coalesce(1)
-         .write.mode("append").parquet(landing))
-    return len(slots)
+    for n, s in enumerate(slots, 1):
+        docs.filter(slot == F.lit(s)).orderBy("landed_at", "doc_id").write.mode("append").parquet(landing)
+        yield n

@@ -137,10 +137,12 @@ class IncrementalRefresh:
 
     # ------------------------------------------------------------------ the stream
 
-    def run(self, landing: str, checkpoint: str, files_per_batch: int = 1) -> None:
-        """Process everything landed so far (``availableNow``) and return when done."""
-        stream = (self.spark.readStream.schema(DOCUMENTS)
-                  .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
+    def run(self, landing: str, checkpoint: str) -> None:
+        """Process everything landed since the last run as one batch and return when done.
+
+        The files of one append have no order among themselves, so a batch must hold all of them.
+        """
+        stream = self.spark.readStream.schema(DOCUMENTS).parquet(landing)
         query = (stream.writeStream.foreachBatch(self.process)
                  .option("checkpointLocation", checkpoint)
                  .trigger(availableNow=True).start())
@@ -182,22 +184,32 @@ def pull_counts(valid: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------------------- jobs (spark, dir)
 
 def run_landed(spark: SparkSession, base_dir: str, stop_in_batch: int | None = None,
-               files_per_batch: int = DAYS_PER_BATCH, histories: bool = True) -> IncrementalRefresh:
+               days_per_batch: int = DAYS_PER_BATCH, histories: bool = True) -> IncrementalRefresh:
     """Land the documents of ``base_dir`` in landing order and stream them to a fresh warehouse.
 
+    The stream runs after every ``days_per_batch`` landing days.
+
     With ``stop_in_batch`` the run is stopped inside that batch -- after its writes, before
     its marker and before Spark records it -- and restarted from the checkpoint.
     """
     root = fresh_work_dir(spark, "incremental")
     landing, checkpoint = f"{root}/landing", f"{root}/checkpoint"
-    land_documents(read_documents(spark, base_dir), landing, group="day")
     job = IncrementalRefresh(spark, f"{root}/warehouse", stop_in_batch=stop_in_batch, histories=histories)
-    try:
-        job.run(landing, checkpoint, files_per_batch)
-    except Exception as exc:
-        if stop_in_batch is None or "StopAfterBatch" not in str(exc):
-            raise
-        job.run(landing, checkpoint, files_per_batch)
+
+    def refresh() -> None:
+        try:
+            job.run(landing, checkpoint)
+        except Exception as exc:
+            if stop_in_batch is None or "StopAfterBatch" not in str(exc):
+                raise
+            job.run(landing, checkpoint)
+
+    days = 0
+    for days in land_documents(read_documents(spark, base_dir), landing, group="day"):
+        if days % days_per_batch == 0:
+            refresh()
+    if days % days_per_batch:
+        refresh()
     return job
 
 

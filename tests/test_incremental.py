@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedwright.plans import feeds as FD
+from feedwright.sources.landing import land_documents
 from feedwright.sources.tables import read_documents
 from feedwright.streaming import incremental as INC
 from tests.test_history import simulate
@@ -31,6 +32,23 @@ def _history_rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
+def test_a_landing_day_is_written_by_several_tasks(spark, base_dir, tmp_path):
+    docs = read_documents(spark, base_dir)
+    day = docs.filter(F.to_date("landed_at") == docs.agg(F.to_date(F.min("landed_at"))).first()[0])
+    merges = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merges, "false")  # a small day would fit into one file
+    try:
+        assert list(land_documents(day, str(tmp_path / "landing"), group="day")) == [1]
+    finally:
+        spark.conf.set(merges, "true")
+    landed = spark.read.parquet(str(tmp_path / "landing"))
+    assert sorted(r[0] for r in landed.select("doc_id").collect()) == sorted(r[0] for r in day.select("doc_id").collect())
+    ranges = sorted(tuple(r)[1:] for r in landed.groupBy(F.input_file_name()).agg(
+        F.min(F.struct(*INC.ORDER)), F.max(F.struct(*INC.ORDER))).collect())
+    assert len(ranges) > 1
+    assert all(last < first for (_, last), (first, _) in zip(ranges, ranges[1:], strict=False))
+
+
 def test_base_history_equals_sequential_landing_order(spark, base_dir, unbroken):
     docs = read_documents(spark, base_dir)
     valid = FD.valid_documents(docs, FD.parse(docs))
@@ -49,7 +67,7 @@ def test_base_history_equals_sequential_landing_order(spark, base_dir, unbroken)
 
 def test_restart_inside_a_batch_changes_nothing(spark, base_dir, unbroken):
     restarted = INC.run_landed(spark, base_dir, stop_in_batch=1)
-    for table in INC.RAW_TO_LOAD.values():
+    for table in FD.RAW_TO_LOAD.values():
         cols = [c for c in unbroken.history(table).columns if c not in INC.ORDER]
         assert _history_rows(restarted.history(table).select(*cols)) == \
             _history_rows(unbroken.history(table).select(*cols)), table
