@@ -23,11 +23,11 @@ from operator import not_
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from feedwright.llm.running_total import with_running_total
 from feedwright.session import store
 
 LENGTH = 4096
@@ -107,31 +107,6 @@ def token_pieces(documents: DataFrame, tokenizer: str, text: str = "text", sourc
         pieces, f"doc_id {kind}, queue string, start long, length long, doc_tokens long, ids binary")
 
 
-def with_running_total(rows: DataFrame, amount: str, into: str, order: list[Column | str]) -> DataFrame:
-    """Add the sum of ``amount`` over all rows before each one in ``order``.
-
-    Rows are sorted across partitions, summed up within each, and shifted by the sums of the
-    partitions before; only one number for each partition passes through the driver.
-    """
-    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = 0
-        for some in batches:
-            ends = some[amount].cumsum() + total
-            yield some.assign(**{into: ends - some[amount], "_part": TaskContext.get().partitionId()})
-            total = int(ends.iloc[-1]) if len(some) else total
-
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
-    own = store(rows.repartitionByRange(*order).sortWithinPartitions(*order)
-                .mapInPandas(add, f"{fields}, `{into}` long, _part int"), "running-total")
-    sums = sorted((r["_part"], r["total"]) for r in
-                  own.groupBy("_part").agg(F.max(F.col(into) + F.col(amount)).alias("total")).collect())
-    before = np.cumsum([0, *(total for _, total in sums)]).tolist()
-    shifts = own.sparkSession.createDataFrame(
-        [(part, shift) for (part, _), shift in zip(sums, before, strict=False)], "_part int, _shift long")
-    return (own.join(F.broadcast(shifts), "_part")
-            .withColumn(into, F.col(into) + F.col("_shift")).drop("_part", "_shift"))
-
-
 def pack(documents: DataFrame, tokenizer: str, text: str = "text", source: str = "source", length: int = LENGTH,
          shares: dict[str, float] | None = None, end_id: int = END_ID, piece_tokens: int = PIECE_TOKENS) -> DataFrame:
     """Lay every token of ``documents`` into exactly one place of a sequence.
