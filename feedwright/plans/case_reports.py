@@ -13,7 +13,7 @@ from feedwright.functions import rules
 from feedwright.operators.history import at_time, latest_pull
 from feedwright.plans import feeds
 from feedwright.plans.reports import case_lifecycle, day_runs, listed_people, with_case_key
-from feedwright.session import store
+from feedwright.session import publish, store, stored_path
 from feedwright.sources.tables import read_load
 
 CONTENT = ["case_key", "case_type", "scheduled_trial_start_date", "scheduled_trial_end_date",
@@ -144,9 +144,9 @@ def case_register(spark: SparkSession, base_dir: str) -> DataFrame:
     def rows(load: str, table: str, *columns: str) -> DataFrame:
         return read_load(spark, base_dir, load).select(*columns).unionByName(landed[table].select(*columns))
 
-    register = store(register_of_cases(
+    path = stored_path(register_of_cases(
         rows("case_loads", "cases", "fk_id", "name_last", "name_first", *DETAILS[:-1], "updated_at"),
         rows("case_charge_loads", "case_charges", "case_id", "code"),
         rows("base_loads", "bases", "base", "base_name", "updated_at")), "case-register")
-    register.createOrReplaceTempView("case_register")
-    return register
+    publish(spark, "case_register", path)
+    return spark.read.parquet(path)

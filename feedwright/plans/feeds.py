@@ -48,6 +48,8 @@ CASE_ATTRIBUTES = [
 CASE_TAG = "caseInfo"
 CASE_REQUIRED_ATTRIBUTE = "baseCode"
 
+FEEDS = ["bases", "charges", "cases"]
+
 RULE_ORDER = ["status", "malformed", "entity", "empty", "missing_element", "repeat"]
 
 META = ["doc_id", "feed", "url", "pulled_at", "landed_at"]
@@ -100,7 +102,7 @@ def _missing_rows(feed_elements) -> Column:
     return F.size(F.filter(F.col("nodes"), lacks))
 
 
-def _rule_flags(parsed: DataFrame):
+def _rule_flags():
     """Row-local hit flags and counts of the content rules, in rule order."""
     n_grandchildren = F.aggregate(F.col("nodes"), F.lit(0), lambda acc, n: acc + F.size(n["children"]))
     is_lookup = F.col("feed").isin(list(LOOKUP_ELEMENTS))
@@ -123,12 +125,12 @@ def _rule_flags(parsed: DataFrame):
 
 def content_ok(parsed: DataFrame) -> Column:
     """True when a parsed document breaks no content rule (row-local, no shuffle)."""
-    return _rule_flags(parsed)[1]
+    return _rule_flags()[1]
 
 
 def content_violations(parsed: DataFrame) -> DataFrame:
     """Per-document rule rows (all rules but ``repeat``): META + rule, violations."""
-    flags, _ = _rule_flags(parsed)
+    flags, _ = _rule_flags()
     candidates = F.array(*[F.struct(F.lit(rule).alias("rule"), hit.alias("hit"), n.alias("n"))
                            for rule, hit, n in flags])
     return (parsed.select(*META, F.inline(candidates))
@@ -136,6 +138,11 @@ def content_violations(parsed: DataFrame) -> DataFrame:
             .select(*META, "rule", F.col("n").cast("bigint").alias("violations")))
 
 
+def content_reasons() -> Column:
+    """The content rules that a parsed document breaks, as a list of their names."""
+    return F.filter(F.array(*(F.when(F.coalesce(hit, F.lit(False)), rule) for rule, hit, _ in _rule_flags()[0])), lambda rule: rule.isNotNull())
+
+
 def repeat_violations(docs: DataFrame) -> DataFrame:
     """Documents with an earlier-landed copy (same feed, url, pulled_at): META + rule, violations.
 
@@ -158,7 +165,7 @@ def valid_documents(docs: DataFrame, parsed: DataFrame) -> DataFrame:
     """Parsed documents without any violation.
 
     Content rules are a row-local filter on the parse; only the (rare) repeated copies need
-    the window over metadata, and their ids are broadcast behind a size check.
+    the window over metadata, and Spark broadcasts their ids where they are few.
     """
     repeats = repeat_violations(docs).select("doc_id")
     return parsed.filter(content_ok(parsed)).join(repeats, "doc_id", "left_anti")

@@ -3,7 +3,7 @@
 Every report is a DataFrame job over the raw load tables (or the landed documents).  Grouped
 counts rely on partial (map-side) aggregation, so a hot key -- one base holding a tenth of the
 cases, one judge named on a tenth of the personnel rows -- is pre-aggregated before it is
-shuffled.  Lookups are broadcast only behind a size check.  Windows run over narrow per-key
+shuffled.  Spark broadcasts lookups by their size.  Windows run over narrow per-key
 aggregates (one row per key and pull), never over raw rows of a key.
 """
 
@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedwright.functions import rules
 from feedwright.functions.identity import case_key
@@ -103,27 +104,38 @@ def lookup_fanout_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return bases.unionByName(codes).filter(F.col("n_current") > 1)
 
 
+def table_figures(columns: list[str], table: str) -> list[Column]:
+    """Aggregates that a table's check needs: ``n``, its rows, and ``nulls``, those without a required value."""
+    any_null = reduce(lambda found, c: found | F.col(c).isNull(), [c for c in REQUIRED_COLUMNS[table] if c in columns], F.lit(False))
+    return [F.count(F.lit(1)).alias("n"), F.count_if(any_null).alias("nulls")]
+
+
+def schema_violations(schema: T.StructType, table: str) -> dict[str, int]:
+    """How many declared columns of a raw load table are missing or have another type."""
+    declared, actual = ({f.name: f.dataType.simpleString() for f in some} for some in (LOAD_SCHEMAS[table], schema))
+    return {"missing_column": len(declared.keys() - actual.keys()),
+            "wrong_type": sum(actual[c] != kind for c, kind in declared.items() if c in actual)}
+
+
 def table_violations(df: DataFrame, table: str) -> DataFrame:
     """One row per rule that a raw load table may break: columns, types, required values, rows at all.
 
     Schemas are compared from metadata; the value rules take one aggregate pass.
     """
-    declared = {f.name: f.dataType for f in LOAD_SCHEMAS[table]}
-    actual = {f.name: f.dataType for f in df.schema}
-    missing = len(declared.keys() - actual.keys())
-    wrong = sum(actual[c] != kind for c, kind in declared.items() if c in actual)
-    any_null = F.lit(False)
-    for c in REQUIRED_COLUMNS[table]:
-        if c in actual:
-            any_null = any_null | F.col(c).isNull()
-    found = df.agg(F.count_if(any_null).alias("nulls"), F.count(F.lit(1)).alias("n"))
-    rules_ = {"missing_column": F.lit(missing), "wrong_type": F.lit(wrong), "null_required": F.col("nulls"),
-              "empty": (F.col("n") == 0).cast("int")}
-    return found.select(F.inline(F.array(*(
+    rules_ = {rule: F.lit(n) for rule, n in schema_violations(df.schema, table).items()}
+    rules_ |= {"null_required": F.col("nulls"), "empty": (F.col("n") == 0).cast("int")}
+    return df.agg(*table_figures(df.columns, table)).select(F.inline(F.array(*(
         F.struct(F.lit(TABLE_NAMES[table]).alias("table_name"), F.lit(rule).alias("rule"),
                  n.cast("bigint").alias("violations")) for rule, n in rules_.items()))))
 
 
+def check_loads(spark: SparkSession, base_dir: str) -> None:
+    """End the run with an error if any raw load table breaks its contract."""
+    broken = table_contract_check(spark, base_dir).filter("violations > 0").collect()  # four rows a table at most
+    if broken:
+        raise ValueError("; ".join(f"{r.table_name}: {r.rule} ({r.violations})" for r in broken))
+
+
 def table_contract_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each raw load table against its declared columns, types and required values."""
     return reduce(DataFrame.unionByName, [table_violations(read_table(spark, base_dir, t), t) for t in W.LOAD_TABLES])

@@ -80,12 +80,23 @@ def fresh_work_dir(spark: SparkSession, label: str) -> str:
     return path
 
 
+def publish(spark: SparkSession, name: str, path: str) -> None:
+    """Make stored Parquet files readable by ``name``, in this and (with a shared catalog) later sessions."""
+    location = path.replace("`", "``")
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{location}`")
+
+
+def stored_path(df: DataFrame, label: str) -> str:
+    """Write ``df`` as Parquet to a new folder under the checkpoint root; returns the folder."""
+    path = f"{checkpoint_root(df.sparkSession)}/{label}-{uuid.uuid4().hex[:12]}"
+    df.write.option("compression", "zstd").parquet(path)
+    return path
+
+
 def store(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet under the checkpoint root and read it back.
 
     Cuts the lineage like ``checkpoint()`` and fixes the rows: whatever is computed from the
     result sees the same row ids and partition-dependent values, also after an executor is lost.
     """
-    path = f"{checkpoint_root(df.sparkSession)}/{label}-{uuid.uuid4().hex[:12]}"
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(stored_path(df, label))

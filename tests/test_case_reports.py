@@ -12,9 +12,10 @@ from feedwright.plans import feeds as FD
 from feedwright.plans import raw_tables as RT
 from feedwright.plans import refresh as RF
 from feedwright.plans import warehouse as W
+from feedwright.plans.intake import Intake
 from feedwright.plans.sql import statement
 from feedwright.sources.tables import read_documents, read_load
-from tests.oracle import assert_same, duck
+from tests.oracle import assert_same, duck, rows_of
 
 QUERIES = {
     "case_versions": C.case_versions,
@@ -54,14 +55,26 @@ def test_broken_pulls_replace_nothing(spark, sf0001, tmp_path):
 
 
 def test_refresh_loads_whole_pulls_and_names_its_marts(spark, sf0001, tmp_path):
-    done = {r.relation: r.num_rows for r in RF.refresh(spark, read_documents(spark, sf0001), str(tmp_path)).collect()}
-    audit = spark.read.parquet(str(tmp_path / "audit")).groupBy("table_name").agg(F.sum("num_rows").alias("n")).collect()
-    assert {r.table_name: r.n for r in audit} == {t: done[f"raw_{t}"] for t in RT.raw_table_paths(spark, str(tmp_path))}
+    warehouse = str(tmp_path)
+    Intake(spark, warehouse).land(read_documents(spark, sf0001))
+    done = {r.relation: r.num_rows for r in RF.refresh(spark, warehouse).collect()}
+    audit = RT.read_audit(spark, warehouse).groupBy("table_name").agg(F.sum("num_rows").alias("n")).collect()
+    assert {r.table_name: r.n for r in audit} == {t: done[f"raw_{t}"] for t in RT.raw_table_paths(spark, warehouse)}
     assert done["raw_cases"] > 0
     for name in W.MART_NAMES:
         assert spark.table(name).count() == done[name] > 0
 
 
+def test_mart_from_documents_equals_plain_joins(spark, sf0001):
+    valid = FD.stored_valid(spark, sf0001)
+    raw = FD.raw_tables(valid)
+    current = {FD.RAW_TO_LOAD[name]: W.current_rows(FD.published(name, rows)) for name, rows in raw.items()}
+    want = W.relations_from_current(current)["gold_inactive_cases"].drop("primary_key", "case_id")
+    got = RF.documents_to_inactive_mart(spark, sf0001)
+    assert got.columns == want.columns and got.count() > 0
+    assert rows_of(got.toPandas()) == rows_of(want.toPandas())
+
+
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 def test_register_lists_every_case_once(spark, data_root, tables):
     base_dir = os.path.join(data_root, tables)
