@@ -141,32 +141,43 @@ def table_contract_check(spark: SparkSession, base_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [table_violations(read_table(spark, base_dir, t), t) for t in W.LOAD_TABLES])
 
 
-def late_landings(spark: SparkSession, base_dir: str, bucket_hours: int = 24) -> DataFrame:
-    """Documents that landed after a document of a later pull of the same feed.
-
-    E overtakes D when D.pulled_at < E.pulled_at and E.landed_at < D.landed_at, so the spans
-    [pulled_at, landed_at] of D and E overlap.  The range condition runs as a bucketed band
-    join: every document is replicated to the time buckets its span covers (one or two for a
-    document that lands on time), the equi-join on (feed, bucket) yields only documents in
-    flight at the same time, and the exact condition and a distinct count per D follow.
+def overtaken(docs: DataFrame) -> DataFrame:
+    """``doc_id, overtaken_by``: how many documents of the same feed were pulled later and landed earlier.
+
+    Only documents that landed after a later one are looked up.  For each, what was pulled on later
+    days and landed in earlier hours is taken from counts per pull day and landing hour; single
+    documents are compared only within its own pull day and its own landing hour.
     """
+    docs = docs.select("doc_id", "feed", "pulled_at", "landed_at", F.to_date("pulled_at").alias("day"),
+                       F.date_trunc("hour", F.col("landed_at").cast("timestamp")).alias("hour"))
+    cells = docs.groupBy("feed", "day", "hour").agg(F.count(F.lit(1)).alias("n"))
+    # When the first later document landed, of the same pull day or (from one row per day) a later one.
+    later_days = Window.partitionBy("feed").orderBy("day").rowsBetween(1, Window.unboundedFollowing)
+    days = docs.groupBy("feed", "day").agg(F.min("landed_at").alias("first")).select(
+        "feed", "day", F.min("first").over(later_days).alias("next_days"))
+    later = Window.partitionBy("feed", "day").orderBy("at").rangeBetween(1, Window.unboundedFollowing)
+    late = (docs.withColumn("at", F.unix_micros(F.col("pulled_at").cast("timestamp")))
+            .withColumn("same_day", F.min("landed_at").over(later))
+            .join(days, ["feed", "day"]).filter(F.least("same_day", "next_days") < F.col("landed_at")).drop("same_day", "next_days", "at"))
+
+    d, c, e = late.alias("d"), cells.alias("c"), docs.alias("e")
+    whole = d.join(c, (F.col("d.feed") == F.col("c.feed")) & (F.col("c.day") > F.col("d.day")) & (F.col("c.hour") < F.col("d.hour")))
+    after = (F.col("e.pulled_at") > F.col("d.pulled_at")) & (F.col("e.landed_at") < F.col("d.landed_at"))
+    same_day = d.join(e, (F.col("d.feed") == F.col("e.feed")) & (F.col("d.day") == F.col("e.day")) & after)
+    same_hour = d.join(e, (F.col("d.feed") == F.col("e.feed")) & (F.col("d.hour") == F.col("e.hour")) & (F.col("e.day") > F.col("d.day")) & after)
+    one = F.lit(1).cast("bigint").alias("n")
+    parts = [whole.select("d.doc_id", "c.n"), same_day.select("d.doc_id", one), same_hour.select("d.doc_id", one)]
+    return reduce(DataFrame.unionByName, parts).groupBy("doc_id").agg(F.sum("n").alias("overtaken_by"))
+
+
+def late_landings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that landed after a document of a later pull of the same feed."""
     docs = read_documents(spark, base_dir).select("doc_id", "feed", "pulled_at", "landed_at")
-    width = bucket_hours * 3600
-    lo = F.floor(F.least(_seconds("pulled_at"), _seconds("landed_at")) / width)
-    hi = F.floor(F.greatest(_seconds("pulled_at"), _seconds("landed_at")) / width)
-    spans = docs.select("doc_id", "feed", "pulled_at", "landed_at", F.explode(F.sequence(lo, hi)).alias("bucket"))
-    d = spans.select(*[F.col(c).alias(f"d_{c}") for c in spans.columns])
-    e = spans.select(*[F.col(c).alias(f"e_{c}") for c in spans.columns])
-    pairs = d.join(e, (F.col("d_feed") == F.col("e_feed")) & (F.col("d_bucket") == F.col("e_bucket")))
-    hits = pairs.filter((F.col("e_pulled_at") > F.col("d_pulled_at")) & (F.col("e_landed_at") < F.col("d_landed_at"))
-                        & (F.col("e_doc_id") != F.col("d_doc_id")))
-    counts = hits.groupBy(F.col("d_doc_id").alias("doc_id")).agg(F.count_distinct("e_doc_id").alias("overtaken_by"))
     # The difference of the stored times themselves, which no session time zone can shift.
     late = F.col("landed_at") - F.col("pulled_at")
     day, hour, minute, second = (F.extract(F.lit(unit), late) for unit in ("DAY", "HOUR", "MINUTE", "SECOND"))
     hours = (day * 86_400 + hour * 3600 + minute * 60 + second).cast("double") / 3600
-    return (docs.join(counts, "doc_id", "inner")
-            .select("doc_id", "feed", "pulled_at", "landed_at", "overtaken_by", hours.alias("hours_late")))
+    return docs.join(overtaken(docs), "doc_id").select("doc_id", "feed", "pulled_at", "landed_at", "overtaken_by", hours.alias("hours_late"))
 
 
 # ----------------------------------------------------------------------------- case identity

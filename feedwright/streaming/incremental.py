@@ -3,8 +3,8 @@
 ``readStream`` watches the landing folder; each micro-batch goes through ``foreachBatch``:
 
 1. the batch's documents are parsed once;
-2. rules are checked -- ``repeat`` against this batch (landing order) and against the landed
-   index of all earlier batches;
+2. rules are checked -- ``repeat`` against this batch (landing order) and against earlier
+   batches, of whose index only the pull days of this batch are read;
 3. invalid documents are quarantined with their bodies;
 4. valid documents are shredded; case charges are appended, per-day counts are appended as
    partial sums, and all five histories take the batch's rows in landing order.
@@ -35,7 +35,7 @@ from feedwright.sources.landing import land_documents
 from feedwright.sources.tables import DOCUMENTS, read_documents
 
 ORDER = ["landed_at", "doc_id"]
-LANDED_INDEX = T.StructType([f for f in DOCUMENTS.fields if f.name in FD.META] + [T.StructField("batch", T.LongType())])
+LANDED_INDEX = T.StructType([f for f in DOCUMENTS.fields if f.name in FD.META])
 # Landing days per micro-batch when replaying an archive: a batch's fixed cost (a few dozen
 # small jobs) is paid once per five days, and documents inside a batch still apply in order.
 DAYS_PER_BATCH = 5
@@ -69,18 +69,17 @@ class IncrementalRefresh:
 
     # ------------------------------------------------------------------ one batch
 
-    def _earlier_keys(self, batch_id: int) -> DataFrame | None:
-        """(feed, url, pulled_at) of every document landed in an earlier batch.
+    def _earlier_keys(self, meta: DataFrame, batch_id: int) -> DataFrame | None:
+        """(feed, url, pulled_at) of documents that earlier batches landed for the pull days of this one.
 
-        The index is one folder partitioned by batch, read once and pruned to earlier batches;
-        every earlier batch is committed, since Spark starts a batch only after the previous
-        one returned.  A replayed batch's own partition is excluded by the filter.
+        The index has a folder for each pull day and batch, so its cost follows the batch, whatever
+        has landed before.  A replayed batch's own folders are left out.
         """
-        path = self._path("landed_index")
-        if batch_id == 0 or not storage.exists(self.spark, path):
-            return None
-        idx = self.spark.read.schema(LANDED_INDEX).parquet(path).filter(F.col("batch") < batch_id)
-        return idx.select("feed", "url", "pulled_at").distinct()
+        days = [r.day for r in meta.select(F.to_date("pulled_at").cast("string").alias("day")).distinct().collect()]  # a few days
+        folders = [f"{self._path('landed_index')}/pull_day={day}/{name}" for day in days
+                   for name in storage.list_names(self.spark, f"{self._path('landed_index')}/pull_day={day}")
+                   if int(name.removeprefix("batch=")) < batch_id]
+        return self.spark.read.schema(LANDED_INDEX).parquet(*folders).select("feed", "url", "pulled_at").distinct() if folders else None
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if storage.exists(self.spark, self._done(batch_id)):
@@ -99,7 +98,7 @@ class IncrementalRefresh:
 
     def _apply(self, docs: DataFrame, parsed: DataFrame, batch_id: int) -> None:
         meta = docs.select(*FD.META)
-        earlier = self._earlier_keys(batch_id)
+        earlier = self._earlier_keys(meta, batch_id)
         repeats = FD.repeat_violations(docs)
         if earlier is not None:
             cross = (meta.join(earlier, ["feed", "url", "pulled_at"], "left_semi")
@@ -107,7 +106,8 @@ class IncrementalRefresh:
             repeats = repeats.unionByName(cross).distinct()
         viol = FD.content_violations(parsed).unionByName(repeats)
 
-        meta.write.mode("overwrite").parquet(self._path("landed_index", f"batch={batch_id}"))
+        (meta.withColumn("pull_day", F.to_date("pulled_at")).withColumn("batch", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("pull_day", "batch").parquet(self._path("landed_index")))
         quarantine = FD.quarantine_rows(viol).select("doc_id", "reasons")
         (docs.join(quarantine, "doc_id").write.mode("overwrite")
          .parquet(self._path("quarantine", f"batch={batch_id}")))

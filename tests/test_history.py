@@ -151,6 +151,17 @@ def test_a_pull_writes_no_more_than_its_own_rows(spark, tmp_path):
     assert store.n_rows() == 506 and store.read_open().count() == 503
 
 
+def test_batches_are_folded_together_as_they_gather(spark, tmp_path):
+    store = HistoryStore(spark, str(tmp_path / "h"), max_batches=2)
+    pulls = [(T0 + dt.timedelta(days=day), [("a", "xyz"[day % 3]), (f"b{day}", "x")]) for day in range(6)]
+    batches = []
+    for day, pull in enumerate(pulls):
+        done = store.apply(_rows(spark, [pull]), info={"day": day})
+        batches.append(len({part.split("/")[0] for part in done["parts"]}))
+        assert done["info"] == {"day": day}
+    assert batches == [1, 2, 1, 2, 1, 2] and _project(store.read()) == simulate(pulls)
+
+
 def test_building_again_replaces_the_histories(spark, sf0001, tmp_path):
     for _ in range(2):
         stores = RF.build_histories(spark, sf0001, str(tmp_path))
