@@ -1,12 +1,12 @@
 """Pack documents into training sequences of fixed length with a steady mixture of sources.
 
-Documents become token ids, cut into pieces, and every source is a queue of pieces.  Deficit
-round-robin serves the queues: each round credits a queue with its share of one sequence, a piece
-leaves once its queue's credit covers it, and credit left over is carried on.  The round in which
-a piece leaves therefore depends only on the tokens queued up to its end, so running totals over
-sorted pieces give the whole schedule, with the credit carried across sequences and partitions
-alike, and no task has to wait for another.  The schedule works on lengths; token ids are stored
-once and move once.
+Documents become token ids, and every source is a queue of them.  Deficit round-robin serves the
+queues: each round credits a queue with its share of one sequence, and the queue is cut where its
+credit ends, so that every sequence holds each source's share to within a few tokens.  Credit for
+less than a token, or for less than a source gives at once, is carried on.  The round in which a
+token leaves therefore depends only on its place in the queue, so running totals over sorted pieces
+give the whole schedule, with the credit carried across sequences and partitions alike, and no task
+has to wait for another.  The schedule works on lengths; token ids are stored once and move once.
 
 The last, partial sequence is cut into sequences whose lengths are powers of two, so nothing needs
 padding.
@@ -15,11 +15,11 @@ padding.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import compress, pairwise
-from operator import not_
+from itertools import batched, pairwise
 
 import numpy as np
 import pandas as pd
@@ -31,9 +31,20 @@ from feedwright.llm.running_total import with_running_total
 from feedwright.session import store
 
 LENGTH = 4096
-PIECE_TOKENS = 512
+PIECE_TOKENS = 64
 END_ID = 2
-KNOWN_WORDS = 800_000
+KNOWN_WORDS = 1_000_000
+_ENDED = re.compile(rb"(.*[0-9A-Za-z])([,.;:!?]+)", re.DOTALL)
+
+
+class _KnownWords(dict):
+    """Ids by word; words it lacks are noted in ``missed``."""
+
+    def __init__(self):
+        self.missed: set[bytes] = set()
+
+    def __missing__(self, word: bytes) -> None:
+        self.missed.add(word)
 
 
 class WordEncoder:
@@ -49,30 +60,62 @@ class WordEncoder:
         # Where the tokenizer ignores case, words that differ in it are one word to look up.
         normalizer = self.tokenizer.normalizer
         self.ignores_case = normalizer is not None and normalizer.normalize_str("AZ") == "az"
+        # Some vocabularies mark the ids that end a run of letters.
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        if suffix:
+            self.ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        # Where punctuation is encoded apart from the word before it, both are looked up by themselves.
+        self.parts_marks = bool(suffix) and self._ids("ab1,.") == self._ids("ab1") + self._ids(",.")
         self.known_words = known_words
-        self.known: dict[bytes, bytes] = {}
-
-    def _encode_words(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
-        for start in range(0, len(words), 1000):
-            some = words[start:start + 1000]
-            decoded = [w.decode("utf-8", "replace") for w in some]
-            found = self.tokenizer.encode(" ".join(decoded), add_special_tokens=False)
-            ids = np.array(found.ids, self.dtype).tobytes()
-            begins = np.cumsum([0, *(len(w) + 1 for w in decoded)])
-            at = np.searchsorted([x for x, _ in found.offsets], begins) * self.dtype.itemsize
-            yield from zip(some, (ids[low:high] for low, high in pairwise(at.tolist())), strict=True)
+        self.known = _KnownWords()
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _encode_letters(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Words of letters only, told apart by the ids that end a run of letters; {} if that is not possible."""
+        text = b" ".join(words).decode()
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
+        last = ((np.flatnonzero(self.ends[ids]) + 1) * self.dtype.itemsize).tolist()
+        return dict(zip(words, map(ids.tobytes().__getitem__, map(slice, [0, *last], last)), strict=True)) if len(last) == len(words) else {}
+
+    def _encode_any(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Words of any kind, told apart by their places in the text."""
+        decoded = [w.decode("utf-8", "replace") for w in words]
+        found = self.tokenizer.encode(" ".join(decoded), add_special_tokens=False)
+        begins = np.cumsum([0, *(len(w) + 1 for w in decoded)])
+        at = np.searchsorted([x for x, _ in found.offsets], begins) * self.dtype.itemsize
+        raw = np.array(found.ids, self.dtype).tobytes()
+        return dict(zip(words, (raw[low:high] for low, high in pairwise(at.tolist())), strict=True))
+
+    def _encode_words(self, words: set[bytes]) -> dict[bytes, bytes]:
+        """The ids of each word; where it only ends in new punctuation, the rest is taken from known words."""
+        ended = {m[0]: m.groups() for m in map(_ENDED.fullmatch, words) if m} if self.parts_marks else {}
+        parts = {part for pair in ended.values() for part in pair}
+        out = {part: ids for part in parts if (ids := self.known.get(part)) is not None}
+        todo = parts.union(words - ended.keys()) - out.keys()
+        letters = [w for w in todo if w.isalpha() or w.decode("utf-8", "replace").isalpha()] if self.ends.any() else []
+        for some in batched(letters, 1000):
+            out |= self._encode_letters(list(some))
+        for some in batched(todo - out.keys(), 1000):
+            out |= self._encode_any(list(some))
+        return {w: b"".join(map(out.__getitem__, ended[w])) if w in ended else out[w] for w in words}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text, as little-endian integers of ``dtype``."""
         # Lowers A to Z only.  Special tokens such as <|endoftext|> are found before case is ignored.
         split = [(t.lower() if self.ignores_case and b"<|" not in t else t).split() for t in texts]
-        found = [list(map(self.known.get, words)) for words in split]
-        unknown = set().union(*(compress(words, map(not_, ids)) for words, ids in zip(split, found, strict=True)))
-        new = dict(self._encode_words(list(unknown)))
-        if len(self.known) < self.known_words:
-            self.known.update(new)
-        return [b"".join([known or new[word] for word, known in zip(words, ids, strict=True)])
-                for words, ids in zip(split, found, strict=True)]
+        found = [list(map(self.known.__getitem__, words)) for words in split]
+        if self.known.missed:
+            new = self._encode_words(self.known.missed)
+            self.known.missed = set()
+            found = [[new[word] if ids is None else ids for word, ids in zip(words, known, strict=True)]
+                     for words, known in zip(split, found, strict=True)]
+            if len(self.known) < self.known_words:
+                self.known.update(new)
+        return [b"".join(ids) for ids in found]
 
 
 @lru_cache(maxsize=1)
@@ -82,7 +125,7 @@ def word_encoder(path: str) -> WordEncoder:
 
 
 def token_pieces(documents: DataFrame, tokenizer: str, text: str = "text", source: str = "source",
-                 end_id: int = END_ID, piece_tokens: int = PIECE_TOKENS) -> DataFrame:
+                 end_id: int = END_ID, piece_tokens: int = LENGTH) -> DataFrame:
     """Documents as pieces of at most ``piece_tokens`` ids: ``doc_id, queue, start, length, doc_tokens, ids``.
 
     ``end_id`` closes every document, also an empty or null one.  ``ids`` are unsigned 16-bit
@@ -113,12 +156,12 @@ def pack(documents: DataFrame, tokenizer: str, text: str = "text", source: str =
 
     ``shares`` sets relative weights of sources, 1 for those it leaves out; by default a source
     weighs what it holds, and all run out together.  A source that runs out leaves its room to the
-    rest.  Returns ``doc_id, start, length, doc_tokens, ids, sequence_id, offset``: ``ids`` are the
+    rest.  A source gives at least ``piece_tokens`` at once; one whose share is smaller sits out rounds.  Returns ``doc_id, start, length, doc_tokens, ids, sequence_id, offset``: ``ids`` are the
     tokens from ``start`` on in their document, at ``offset`` of the sequence.
     """
-    if piece_tokens > length:
-        raise ValueError("a piece must fit into a sequence")
-    pieces = store(token_pieces(documents, tokenizer, text, source, end_id, piece_tokens)
+    if min((shares or {}).values(), default=1) <= 0:
+        raise ValueError("shares must be above 0")
+    pieces = store(token_pieces(documents, tokenizer, text, source, end_id, length)
                    .withColumn("piece", F.monotonically_increasing_id()), "token-pieces")
     queued = with_running_total(pieces.select("piece", "queue", "length", F.xxhash64("doc_id").alias("shuffle"), "doc_id", "start"),
                                 "length", "before", ["queue", "shuffle", "doc_id", "start", "piece"])
@@ -126,13 +169,23 @@ def pack(documents: DataFrame, tokenizer: str, text: str = "text", source: str =
     if shares is not None:
         given = F.create_map(*(F.lit(x) for pair in shares.items() for x in pair)) if shares else F.create_map()
         queues = queues.withColumn("weight", F.coalesce(given[F.col("queue")], F.lit(1.0)))
+    queues = store(queues, "queues")  # so that Spark knows how few they are
     totals = pieces.agg(F.coalesce(F.sum("length"), F.lit(0)).alias("tokens")).first()["tokens"]
     weights = queues.agg(F.sum("weight").alias("all")).first()["all"]
     credit = F.col("weight") * length / F.lit(weights)
-    rounds = queued.join(queues, "queue").select(
-        "piece", "length", "queue", "before",
-        F.ceil((F.col("before") - F.col("first") + F.col("length")) / credit).alias("round"))
-    placed = with_running_total(rounds, "length", "at", ["round", "queue", "before"])
+    every = F.ceil(F.lit(piece_tokens) / credit)  # a queue is served in one round of so many
+    turns = queued.join(queues.withColumn("every", every).withColumn("credit", credit * every), "queue").withColumn(
+        "begin", F.col("before") - F.col("first"))
+    end = F.col("begin") + F.col("length")
+    served = F.transform(
+        F.sequence(F.greatest(F.floor(F.col("begin") / F.col("credit")) - 1, F.lit(0)), F.floor(end / F.col("credit")) + 1),
+        lambda turn: F.struct((turn * F.col("every") + F.pmod(F.xxhash64("queue"), F.col("every"))).alias("round"),
+                              F.greatest("begin", F.ceil(turn * F.col("credit"))).alias("low"),
+                              F.least(end, F.ceil((turn + 1) * F.col("credit"))).alias("high")))
+    rounds = (turns.select("piece", "queue", "begin", F.explode(F.filter(served, lambda x: x["high"] > x["low"])).alias("part"))
+              .select("piece", "queue", "part.round", "part.low", (F.col("part.low") - F.col("begin")).alias("from"),
+                      (F.col("part.high") - F.col("part.low")).alias("length")))
+    placed = with_running_total(rounds, "length", "at", ["round", "queue", "low"])
 
     # Where sequences begin: every ``length`` tokens, then at powers of two in what is left.
     full = totals // length * length
@@ -144,10 +197,10 @@ def pack(documents: DataFrame, tokenizer: str, text: str = "text", source: str =
     next_start = (F.floor(F.col("at") / length) + 1) * length
     cuts = F.concat(F.array("at"), F.filter(F.array(next_start), lambda x: (x < end) & (x < full)),
                     F.filter(tail_starts, lambda x: (x > F.col("at")) & (x < end)), F.array(end))
-    laid = (placed.select("piece", "at", F.explode(F.transform(
+    laid = (placed.select("piece", "at", "from", F.explode(F.transform(
         F.sequence(F.lit(1), F.size(cuts) - 1), lambda k: F.struct(
             F.element_at(cuts, k).alias("low"), F.element_at(cuts, k + 1).alias("high")))).alias("part"))
-        .select("piece", (F.col("part.low") - F.col("at")).alias("skip"), "part.low",
+        .select("piece", (F.col("from") + F.col("part.low") - F.col("at")).alias("skip"), "part.low",
                 (F.col("part.high") - F.col("part.low")).alias("taken")))
     begun = F.filter(tail_starts, lambda x: x <= F.col("low"))
     in_tail = F.col("low") >= full
@@ -170,8 +223,10 @@ def ids_crc32(ids: str = "ids", length: str = "length") -> Column:
 
     @F.pandas_udf("long")
     def crc(values: pd.Series, lengths: pd.Series) -> pd.Series:
-        return pd.Series([zlib.crc32(np.frombuffer(v, f"<u{len(v) // n}").astype("<u4").tobytes())
-                          for v, n in zip(values, lengths, strict=True)], dtype="int64")
+        width = len(values.iloc[0]) // int(lengths.iloc[0]) if len(values) else 4  # the same for all
+        wide = memoryview(np.frombuffer(b"".join(values), f"<u{width}").astype("<u4").tobytes())
+        ends = (4 * np.cumsum([0, *lengths])).tolist()
+        return pd.Series([zlib.crc32(wide[low:high]) for low, high in pairwise(ends)], dtype="int64")
 
     return crc(F.col(ids), F.col(length))
 

@@ -153,6 +153,25 @@ def test_packing_keeps_every_token_once(documents, nothing, texts):
     assert packing.pack(nothing, path).count() == 0
 
 
+def test_every_sequence_holds_the_mixture(spark):
+    draw = random.Random(8)
+    shares = {"a": 5.0, "b": 2.0, "c": 0.9, "d": 0.1}
+    rows = [(i, " ".join(["river stone"] * draw.choice([3, 40, 700])), kind) for i, kind in enumerate("abcd" * 100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    packed = packing.pack(docs, path, length=1024, shares=shares, piece_tokens=16)
+    tokens = docs.select("doc_id", "source").join(packed, "doc_id").groupBy("sequence_id", "source").agg(F.sum("length").alias("n")).collect()
+    held, by_source = {}, {}
+    for r in tokens:
+        held.setdefault(r["sequence_id"], {})[r["source"]] = r["n"]
+        by_source[r["source"]] = by_source.get(r["source"], 0) + r["n"]
+    whole = int(min(by_source[k] / v * 8 for k, v in shares.items()) / 1024)  # until a source runs out
+    assert whole > 20
+    for sequence in range(whole):
+        for kind, share in shares.items():
+            assert abs(held[sequence].get(kind, 0) - 1024 * share / 8) <= 20
+
+
 def test_shards_are_even_and_slots_gapless(documents, nothing):
     rows = sharding.shard(documents.filter("doc_id < 70"), 3, part_bytes=2000).collect()
     for s in range(3):
