@@ -227,6 +227,45 @@ def test_licenses(spark, nothing):
     assert licenses.license_notices(nothing).count() == 0
 
 
+def test_notices_match_exact_containment(spark):
+    draw = random.Random(9)
+    notices = {str(n): " ".join(draw.choices("abcdef", k=n)) for n in (2, 3, 5, 6, 12, 30)}
+
+    def words(text):
+        return re.findall("[0-9a-z]+", text.lower())
+
+    def shingles(text, size):
+        w = words(text)
+        return {tuple(w[i:i + size]) for i in range(len(w) - size + 1)}
+
+    texts = {}
+    for k in range(120):
+        some = [draw.choice([*notices.values(), " ".join(draw.choices("abcdefg", k=4))]) for _ in range(draw.randrange(1, 5))]
+        texts[k] = " zz zz zz zz zz ".join(" ".join(w for w in text.split() if draw.random() > 0.01) for text in some)
+    rows = licenses.license_notices(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), notices).collect()
+    found = {(r["doc_id"], r["license"]) for r in rows}
+    for k, text in texts.items():
+        for name, notice in notices.items():
+            size = min(5, len(words(notice)))
+            own = shingles(notice, size)
+            contained = any(len(own & shingles(part, size)) >= 0.8 * len(own) for part in text.split(" zz zz zz zz zz "))
+            # A notice of two letters may lie within a longer one, which then fits no better.
+            assert ((k, name) in found) == contained, (k, name)
+
+
+@pytest.mark.parametrize(("text", "names"), [
+    ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0"]),
+    ("This work is licensed under the GNU General Public License, version 3. This work is licensed under the GNU General Public "
+     "License, version 2.", ["GPL-2.0", "GPL-3.0"]),
+    ("// SPDX-License-Identifier: MIT", ["MIT-identifier"]), ("# SPDX-License-Identifier: GPL-2.0-or-later", ["GPL-2.0-identifier"]),
+    ("GNU LESSER GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007", ["LGPL-3.0-text"]),
+    ("Apache License\nVersion 2.0, January 2004\nhttp://www.apache.org/licenses/\n\nTERMS AND CONDITIONS FOR USE, REPRODUCTION, AND "
+     "DISTRIBUTION\n\n1. Definitions.", ["Apache-2.0-text"])])
+def test_only_the_best_of_related_notices(spark, text, names):
+    docs = spark.createDataFrame([(1, f"Some words. {text} More words.")], "doc_id long, text string")
+    assert sorted(r["license"] for r in licenses.license_notices(docs).collect()) == names
+
+
 def test_standard_notices_name_one_license(spark):
     gnu = ("This {} is free software{} you can redistribute it and/or modify it under the terms of the GNU {}General Public License "
            "as published by the Free Software Foundation{} either version {} of the License, or (at your option) any later version.")
@@ -276,6 +315,16 @@ def test_wrappers_of_the_article_stay(wrapper, mark):
     assert main_text.page_lines(f"<main><h1>Title</h1>{html}</main>") == (True, ["Title", "The story"])
 
 
+@pytest.mark.parametrize(("html", "text"), [
+    ("<article><h1>Sorting</h1><section id=search-algorithms><h2 id=related-work>Related work</h2><p>Text</section></article>",
+     ["Sorting", "Related work", "Text"]),
+    ("<main><div class='post has-share-buttons'><p>Whole story<div class='share-buttons top'>Tweet</div></div></main>", ["Whole story"]),
+    ("<article><section id=notices><p>Notices of 1848</section><section id=comments><p>First!</section></article>", ["Notices of 1848"]),
+    ("<main><p class=search-party>They went out</p><ul class='social-links-list'><li>Share</ul></main>", ["They went out"])])
+def test_only_whole_names_mark_other_parts(html, text):
+    assert main_text.page_lines(html) == (True, text)
+
+
 def test_articles_of_sidebars_and_comments_go():
     for other in ("<aside><article>{}</article></aside>", "<div id=comments class=comments-area><article>{}</article></div>",
                   "<div class=comment-list><article class=comment>{}</article></div>"):
@@ -295,6 +344,23 @@ def test_neighbours_share_site_lines(spark):
     assert {r["page_id"]: r["text"] for r in rows} == {i: f"Story {i}" for i in range(70)} | {100: "Site", 101: ""}
 
 
+def test_line_alignment_is_a_longest_common_subsequence():
+    draw = random.Random(6)
+
+    def longest(a, b):
+        rows = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                rows[i + 1][j + 1] = rows[i][j] + 1 if x == y else max(rows[i][j + 1], rows[i + 1][j])
+        return rows[-1][-1]
+
+    for _ in range(400):
+        a, b = (draw.choices("abcd", k=draw.randrange(12)) for _ in range(2))
+        places = sorted(main_text.shared_lines(a, b))
+        rest = iter(b)
+        assert len(places) == longest(a, b) and all(a[i] in rest for i in places)
+
+
 def test_copies_of_a_page_keep_its_article(spark):
     story = [f"Part {i} of a story that many pages tell" for i in range(12)]
     texts = {i: story for i in range(70)}
