@@ -31,9 +31,9 @@ from feedwright.llm.running_total import with_running_total
 from feedwright.session import store
 
 LENGTH = 4096
-PIECE_TOKENS = 64
+PIECE_TOKENS = 128
 END_ID = 2
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 600_000
 _ENDED = re.compile(rb"(.*[0-9A-Za-z])([,.;:!?]+)", re.DOTALL)
 
 
