@@ -2,7 +2,7 @@
 
 Documents become token ids, and every source is a queue of them.  Deficit round-robin serves the
 queues: each round credits a queue with its share of one sequence, and the queue is cut where its
-credit ends, so that every sequence holds each source's share to within a few tokens.  Credit for
+credit ends, so that every sequence holds each source's share to within ``PIECE_TOKENS``.  Credit for
 less than a token, or for less than a source gives at once, is carried on.  The round in which a
 token leaves therefore depends only on its place in the queue, so running totals over sorted pieces
 give the whole schedule, with the credit carried across sequences and partitions alike, and no task
@@ -31,9 +31,10 @@ from feedwright.llm.running_total import with_running_total
 from feedwright.session import store
 
 LENGTH = 4096
-PIECE_TOKENS = 128
+STORED_TOKENS = 1024
+PIECE_TOKENS = 256
 END_ID = 2
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 400_000
 _ENDED = re.compile(rb"(.*[0-9A-Za-z])([,.;:!?]+)", re.DOTALL)
 
 
@@ -125,7 +126,7 @@ def word_encoder(path: str) -> WordEncoder:
 
 
 def token_pieces(documents: DataFrame, tokenizer: str, text: str = "text", source: str = "source",
-                 end_id: int = END_ID, piece_tokens: int = LENGTH) -> DataFrame:
+                 end_id: int = END_ID, piece_tokens: int = STORED_TOKENS) -> DataFrame:
     """Documents as pieces of at most ``piece_tokens`` ids: ``doc_id, queue, start, length, doc_tokens, ids``.
 
     ``end_id`` closes every document, also an empty or null one.  ``ids`` are unsigned 16-bit
@@ -161,7 +162,7 @@ def pack(documents: DataFrame, tokenizer: str, text: str = "text", source: str =
     """
     if min((shares or {}).values(), default=1) <= 0:
         raise ValueError("shares must be above 0")
-    pieces = store(token_pieces(documents, tokenizer, text, source, end_id, length)
+    pieces = store(token_pieces(documents, tokenizer, text, source, end_id)
                    .withColumn("piece", F.monotonically_increasing_id()), "token-pieces")
     queued = with_running_total(pieces.select("piece", "queue", "length", F.xxhash64("doc_id").alias("shuffle"), "doc_id", "start"),
                                 "length", "before", ["queue", "shuffle", "doc_id", "start", "piece"])
@@ -223,6 +224,7 @@ def ids_crc32(ids: str = "ids", length: str = "length") -> Column:
 
     @F.pandas_udf("long")
     def crc(values: pd.Series, lengths: pd.Series) -> pd.Series:
+        word_encoder.cache_clear()  # all texts are encoded by now, and this worker may have done it
         width = len(values.iloc[0]) // int(lengths.iloc[0]) if len(values) else 4  # the same for all
         wide = memoryview(np.frombuffer(b"".join(values), f"<u{width}").astype("<u4").tobytes())
         ends = (4 * np.cumsum([0, *lengths])).tolist()
