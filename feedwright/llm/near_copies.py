@@ -157,6 +157,22 @@ def _signed(x: int) -> int:
     return x - (1 << 64) if x >> 63 else x
 
 
+def whole_buckets(batches: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]:
+    """Rows sorted by bucket, regrouped into parts of about ``rows`` rows that never divide a bucket."""
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= rows:
+            every = pd.concat(held)
+            last = every[["mask", "value"]].iloc[-1]
+            ended = int(((every["mask"] != last["mask"]) | (every["value"] != last["value"])).sum())
+            if ended:
+                yield every.iloc[:ended]
+            held = [every.iloc[ended:]]
+    if sum(map(len, held)):
+        yield pd.concat(held)
+
+
 def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Links ``a, b`` that connect all distinct fingerprints ``print`` at most ``max_bits`` apart."""
     def sliced(rows: DataFrame, mask: int) -> DataFrame:
@@ -182,19 +198,20 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, bucket_rows:
             open_ = open_.unionByName(part)
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat([pd.DataFrame({"print": [], "mask": [], "value": []}, dtype="int64"), *batches])
-        own = rows["print"].to_numpy(np.int64).view(np.uint64)
-        bucket = rows.groupby(["mask", "value"], sort=False).ngroup().to_numpy()
-        order = np.lexsort((gray_rank(own), bucket))
-        own = own[order]
-        root = GrayIndex(own, bucket[order], max_bits).connect()
-        linked = np.flatnonzero(root != np.arange(len(root)))
-        yield pd.DataFrame({"a": own[linked].view(np.int64), "b": own[root[linked]].view(np.int64)})
+        for rows in whole_buckets(batches, bucket_rows):
+            own = rows["print"].to_numpy(np.int64).view(np.uint64)
+            bucket = rows.groupby(["mask", "value"], sort=False).ngroup().to_numpy()
+            order = np.lexsort((gray_rank(own), bucket))
+            own = own[order]
+            root = GrayIndex(own, bucket[order], max_bits).connect()
+            linked = np.flatnonzero(root != np.arange(len(root)))
+            yield pd.DataFrame({"a": own[linked].view(np.int64), "b": own[root[linked]].view(np.int64)})
 
     every = ready[0]
     for part in ready[1:]:
         every = every.unionByName(part)
-    return every.repartition("mask", "value").mapInPandas(link, "a long, b long").distinct()
+    return (every.repartition("mask", "value").sortWithinPartitions("mask", "value")
+            .mapInPandas(link, "a long, b long").distinct())
 
 
 def _groups_of(rows: DataFrame, max_bits: int) -> DataFrame:

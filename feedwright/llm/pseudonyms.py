@@ -131,8 +131,8 @@ def _moved_date(found: Column, key: str, back: bool) -> Column:
             permuted(F.floor(s["n"] / _DAYS[1]), s["n"] % _DAYS[1], a, b, key, F.lit("date"), back),
             lambda p: (p["x"] * _DAYS[1] + p["y"]).cast("int")), lambda n: F.struct(n.alias("n"), fits(n).alias("done"))))
 
-    # A repeat fits in two of five cases at least, so 60 are enough but for one date in 10**13.
-    new = F.aggregate(F.sequence(F.lit(1), F.lit(60)), F.struct(number.alias("n"), F.lit(False).alias("done")), step)["n"]
+    # A repeat fits in two of five cases at least: that 300 in a row don't has a chance below 10**-60.
+    new = F.aggregate(F.sequence(F.lit(1), F.when(slashes, 300).otherwise(1)), F.struct(number.alias("n"), F.lit(False).alias("done")), step)["n"]
     short = found.rlike(r"^\d[./]|[./]\d[./]")
 
     def written(date: Column) -> Column:
@@ -257,8 +257,10 @@ def with_pseudonyms(documents: DataFrame, key: str, text: str = "text", count: s
 def pseudonymised_documents(spark, base_dir: str) -> DataFrame:
     """All documents with personal data replaced: ``doc_id, text, n_replaced``.
 
-    The key comes from the session setting ``spark.feedwright.pseudonymKey``.  Without one, a key
-    that anybody can read here is used, which is fit for trials only.
+    The key comes from the session setting ``spark.feedwright.pseudonymKey``.  Whoever knows it can
+    turn pseudonyms of numbers and dates back, so there is no default: without one this is an error.
     """
-    key = spark.conf.get("spark.feedwright.pseudonymKey", "trial")
+    key = spark.conf.get("spark.feedwright.pseudonymKey", None)
+    if not key:
+        raise ValueError("set spark.feedwright.pseudonymKey to a secret key")
     return with_pseudonyms(spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text"), key)

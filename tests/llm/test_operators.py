@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -136,6 +137,20 @@ def test_near_groups(documents, nothing, texts):
     assert near_copies.near_groups(nothing).count() == 0
 
 
+@pytest.mark.parametrize("size", [1, 7, 50, 1000])
+def test_buckets_are_never_divided(size):
+    rows = pd.DataFrame({"print": range(300), "mask": [i // 90 for i in range(300)], "value": [i // 13 for i in range(300)]})
+    parts = list(near_copies.whole_buckets((rows.iloc[i:i + 20] for i in range(0, 300, 20)), size))
+    assert pd.concat(parts).equals(rows)
+    buckets = [set(zip(part["mask"], part["value"], strict=True)) for part in parts]
+    assert sum(map(len, buckets)) == len(set.union(*buckets)) and all(len(part) < size + 40 for part in parts)
+
+
+def test_pseudonyms_need_a_key(spark, sf0001):
+    with pytest.raises(ValueError, match="pseudonymKey"):
+        pseudonyms.pseudonymised_documents(spark, sf0001)
+
+
 def test_packing_keeps_every_token_once(documents, nothing, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
