@@ -8,14 +8,12 @@ components:
 (b) equal normalised last name and base, the same or adjacent pull days (adjacent in the list of
     distinct pull dates), and equal, non-empty sets of charge codes.
 
-No pairs of rows are ever formed.  Rule (a) joins each row to a hub node for its key.  For rule
-(b), the distinct pull days of each (last name, base, charge set) group are split into runs of
-consecutive days (gaps and islands over one row per group and day); every row of a run is
-linked by rule (b), directly or through the intervening days, to every other row of the run,
-and to no row outside it, so each row joins one hub node per run.  Components of the resulting
-bipartite graph are exactly the transitive closure of the two rules.  A component is named by
-its smallest ``fk_id``: row nodes sort before hub nodes, so the graph's smallest node id is a
-row.
+No pairs of rows are ever formed, and only case keys are linked, as rows of one key belong together
+anyway.  For rule (b), the distinct pull days of each (last name, base, charge set) group are split
+into runs of consecutive days (gaps and islands over one row per group and day); every row of a run
+is linked by rule (b), directly or through the intervening days, to every other row of the run, and
+to no row outside it, so each key of a run is linked to the run's smallest.  Groups with one key link
+nothing and are left out.  A component is named by its smallest ``fk_id``.
 """
 
 from __future__ import annotations
@@ -25,12 +23,9 @@ from pyspark.sql import functions as F
 
 from feedwright.functions.identity import case_key, normalize_name
 from feedwright.operators.components import connected_components
-from feedwright.session import checkpoint_root
+from feedwright.session import checkpoint_root, store
 from feedwright.sources.tables import read_load
 
-ROW = "0"
-HUB = "1"
-
 
 def charge_sets(charges: DataFrame) -> DataFrame:
     """Per ``case_id``: the sorted distinct non-NULL charge codes (rows with none are absent)."""
@@ -44,41 +39,36 @@ def pull_day_index(cases: DataFrame) -> DataFrame:
     return days.withColumn("day_index", F.dense_rank().over(Window.orderBy("pull_date")))
 
 
-def identity_graph(cases: DataFrame, charges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(edges ``a, b``, nodes ``node``) of the row / hub graph for the two linking rules."""
-    days = pull_day_index(cases)
-    rows = (cases.select("fk_id", "updated_at", "name_last", "name_first", "base_code")
-            .withColumn("pull_date", F.to_date("updated_at"))
-            .join(days, "pull_date")
-            .join(charge_sets(charges), F.col("fk_id") == F.col("case_id"), "left")
-            .select(F.concat(F.lit(ROW), "fk_id").alias("node"),
-                    case_key("name_last", "name_first", "base_code").alias("case_key"),
-                    F.sha2(F.to_json(F.array(normalize_name(F.col("name_last")),
-                                             normalize_name(F.col("base_code")))), 256).alias("name_base"),
-                    "charge_set", "day_index"))
-    rows = rows.checkpoint()
-    by_key = rows.select("node", F.concat(F.lit(HUB + "k"), "case_key").alias("hub"))
-
-    grouped = (rows.filter(F.size("charge_set") > 0)
-               .withColumn("group", F.sha2(F.to_json(F.struct("name_base", "charge_set")), 256)))
-    group_days = grouped.select("group", "day_index").distinct()
-    runs = group_days.withColumn(
-        "run", F.col("day_index") - F.row_number().over(Window.partitionBy("group").orderBy("day_index")))
-    by_run = (grouped.join(runs, ["group", "day_index"])
-              .select("node", F.concat(F.lit(HUB + "r"), "group", F.lit(":"), F.col("run").cast("string"))
-                      .alias("hub")))
+def linked_keys(cases: DataFrame, charges: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of case keys that share a name, base, run of pull days and charge set."""
+    group = F.struct(normalize_name(F.col("name_last")).alias("last"), normalize_name(F.col("base_code")).alias("base"), "charge_set")
+    members = store(
+        cases.withColumn("pull_date", F.to_date("updated_at")).join(pull_day_index(cases), "pull_date")
+        .select("fk_id", "name_last", "name_first", "base_code", "day_index")
+        .join(charge_sets(charges), F.col("fk_id") == F.col("case_id"))
+        .select(F.sha2(F.to_json(group), 256).alias("group"), case_key().alias("case_key"), "day_index")
+        .groupBy("group", "case_key").agg(F.collect_set("day_index").alias("days")), "case-groups")
 
-    edges = by_key.unionByName(by_run).select(F.col("node").alias("a"), F.col("hub").alias("b"))
-    return edges, rows.select("node")
+    several = members.groupBy("group").agg(F.count(F.lit(1)).alias("n_keys")).filter("n_keys > 1")
+    grouped = members.join(several, "group", "left_semi").select("group", "case_key", F.explode("days").alias("day_index"))
+    runs = grouped.select("group", "day_index").distinct().withColumn(
+        "run", F.col("day_index") - F.row_number().over(Window.partitionBy("group").orderBy("day_index")))
+    by_run = grouped.join(runs, ["group", "day_index"]).select("group", "run", "case_key").distinct()
+    smallest = by_run.groupBy("group", "run").agg(F.min("case_key").alias("b"))
+    return by_run.join(smallest, ["group", "run"]).select(F.col("case_key").alias("a"), "b").filter("a != b").distinct()
 
 
 def link_case_rows(cases: DataFrame, charges: DataFrame) -> DataFrame:
     """``fk_id, component_id`` for every case row, ``component_id`` the smallest linked fk_id."""
-    edges, nodes = identity_graph(cases, charges)
-    labels = connected_components(edges, nodes)
-    return (labels.filter(F.col("node").startswith(ROW))
-            .select(F.expr("substring(node, 2)").alias("fk_id"),
-                    F.expr("substring(component, 2)").alias("component_id")))
+    edges = store(linked_keys(cases, charges), "linked-keys")
+    labels = connected_components(edges, edges.select(F.explode(F.array("a", "b")).alias("node")))
+    rows = cases.filter("fk_id is not null and updated_at is not null").select("fk_id", case_key().alias("case_key"))
+    keys = store(rows.groupBy("case_key").agg(F.min("fk_id").alias("first"))
+                 .join(labels.withColumnRenamed("node", "case_key"), "case_key", "left")
+                 .select("case_key", "first", F.coalesce("component", "case_key").alias("component")), "case-components")
+    named = keys.groupBy("component").agg(F.min("first").alias("component_id"))
+    return (rows.join(keys.join(named, "component").select("case_key", "component_id"), "case_key")
+            .groupBy("fk_id").agg(F.min("component_id").alias("component_id")))
 
 
 def case_identity_components(spark: SparkSession, base_dir: str) -> DataFrame:

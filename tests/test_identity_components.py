@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import types as T
 
 from feedwright.operators.components import connected_components
-from feedwright.plans.identity import case_identity_components, link_case_rows
+from feedwright.plans.identity import case_identity_components, link_case_rows, linked_keys
 from feedwright.sources.tables import read_load
 
 
@@ -118,3 +118,9 @@ def test_tables_against_brute_force(spark, data_root, folder):
     cases = [r.asDict() for r in read_load(spark, base, "case_loads").collect()]
     charges = [r.asDict() for r in read_load(spark, base, "case_charge_loads").select("case_id", "code").collect()]
     assert got == brute_force(cases, charges)
+
+
+def test_only_keys_that_share_a_run_are_linked(spark):
+    cases = spark.createDataFrame(CASES, CASE_SCHEMA)
+    links = linked_keys(cases, spark.createDataFrame(CHARGES, CHARGE_SCHEMA)).collect()
+    assert len(links) == 3  # Jon, John and Jo Smith, Ann and Anne Doe; however often their rows repeat
