@@ -98,19 +98,22 @@ def most_similar(wanted: DataFrame, cases: DataFrame, n: int) -> DataFrame:
     number of charges, only the ``n`` smallest keys can matter: all are at least as similar.  So no
     charge, however common, brings all its cases together.  Cases with very many charges have too
     many combinations; they are compared one by one with those that share a charge.
+
+    Neither side is ever broadcast: the combinations take many times the room that the size of the
+    stored cases suggests.
     """
     few = F.size("codes") <= MANY_CHARGES
     filed = cases.filter(few).select("case_key", F.col("case_type").alias("other_type"), F.size("codes").alias("n_codes"),
                                      F.explode(_combinations("codes")).alias("shared"))
     filed = _first(filed, n, ["shared", "other_type", "n_codes"], "case_key").drop("place")
     n_shared = F.size("shared")
-    found = (wanted.filter(few).withColumn("shared", F.explode(_combinations("codes"))).join(filed, "shared")
+    found = (wanted.filter(few).withColumn("shared", F.explode(_combinations("codes"))).hint("merge").join(filed, "shared")
              .select("codes", "case_type", "case_key", "other_type",
                      (n_shared / (F.size("codes") + F.col("n_codes") - n_shared)).alias("similarity")))
 
     def one_by_one(some: DataFrame, others: DataFrame) -> DataFrame:
         others = others.select("case_key", F.col("case_type").alias("other_type"), F.col("codes").alias("other_codes"))
-        pairs = (some.withColumn("code", F.explode("codes")).join(others.withColumn("code", F.explode("other_codes")), "code")
+        pairs = (some.withColumn("code", F.explode("codes")).hint("merge").join(others.withColumn("code", F.explode("other_codes")), "code")
                  .filter(F.col("code") == F.array_min(F.array_intersect("codes", "other_codes"))))
         alike = F.size(F.array_intersect("codes", "other_codes")) / F.size(F.array_union("codes", "other_codes"))
         return pairs.select("codes", "case_type", "case_key", "other_type", alike.alias("similarity"))
@@ -131,10 +134,10 @@ def comparable(open_cases: DataFrame, concluded: DataFrame) -> DataFrame:
     """
     found = most_similar(open_cases.select("codes", "case_type").distinct(), concluded.select("case_key", "case_type", "codes"), PLACES + 1)
     o, f = open_cases.alias("o"), found.alias("f")
-    pairs = o.join(f, (F.col("o.codes") == F.col("f.codes")) & F.col("o.case_type").eqNullSafe(F.col("f.case_type"))
+    pairs = o.hint("merge").join(f, (F.col("o.codes") == F.col("f.codes")) & F.col("o.case_type").eqNullSafe(F.col("f.case_type"))
                    & (F.col("o.case_key") != F.col("f.case_key"))).select("o.fk_id", "f.case_key", "f.similarity", "f.other_kind")
     return (_first(pairs, PLACES, ["fk_id"], F.desc("similarity"), "other_kind", "case_key")
-            .join(concluded.select("case_key", "verdict", "sentence"), "case_key")
+            .hint("merge").join(concluded.select("case_key", "verdict", "sentence"), "case_key")
             .select("fk_id", "place", F.col("case_key").alias("similar_case"), "similarity", "verdict", "sentence"))
 
 

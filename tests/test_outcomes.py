@@ -59,3 +59,9 @@ def test_comparable_cases_with_many_charges(spark):
     got = [tuple(r)[:4] for r in O.comparable(open_cases, concluded).orderBy("fk_id", "place").collect()]
     assert got == [("f1", 1, "k5", 13 / 14), ("f1", 2, "k3", 12 / 14), ("f1", 3, "k4", 1 / 14), ("f1", 4, "k6", 1 / 14),
                    ("f2", 1, "k1", 1.0), ("f2", 2, "k6", 0.5), ("f2", 3, "k4", 0.5), ("f2", 4, "k5", 1 / 14)]
+
+
+def test_cases_filed_by_charges_are_not_broadcast(spark, capsys):
+    cases = spark.createDataFrame([("k1", "x", ["a", "b"])], "case_key string, case_type string, codes array<string>")
+    O.most_similar(cases.select("codes", "case_type"), cases, 5).explain()
+    assert "Broadcast" not in capsys.readouterr().out
