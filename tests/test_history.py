@@ -206,3 +206,29 @@ def test_failed_build_keeps_previous_marts(spark, sf0001, tmp_path):
     with pytest.raises(Exception):
         RF.build_warehouse(spark, str(bad), warehouse).collect()
     assert RF.read_mart(spark, warehouse, "gold_active_cases").count() == before
+
+
+def test_appended_pulls_equal_merged_ones(spark, tmp_path):
+    store = HistoryStore(spark, str(tmp_path / "h"))
+    pulls = [(T0 + dt.timedelta(days=day), [("a", "xyz"[day % 3]), ("a", "x"), (f"b{day // 2}", "x")]) for day in range(5)]
+    store.apply(_rows(spark, pulls[:2]))
+    store.append(_rows(spark, [pulls[2]]))
+    store.append(_rows(spark, [pulls[3]]))
+    store.apply(_rows(spark, [pulls[4], (T0, [("a", "late")])]), order=["seq"])
+    expected = simulate([*pulls, (T0, [("a", "late")])])
+    assert _project(store.read()) == expected
+    assert _project(store.read_open()) == [row for row in expected if row[-1] is None]
+    store.compact()
+    assert _project(store.read()) == expected
+
+
+def test_a_history_is_built_without_joining_its_rows(spark, tmp_path, monkeypatch):
+    def fail(*_):
+        raise AssertionError("rows were joined")
+
+    pulls = [(T0 + dt.timedelta(days=day), [("a", "x"), (f"b{day}", "x")]) for day in range(3)]
+    rows = _rows(spark, pulls)
+    with monkeypatch.context() as patch:
+        patch.setattr(type(rows), "join", fail)
+        HistoryStore(spark, str(tmp_path)).apply(rows)
+    assert _project(HistoryStore(spark, str(tmp_path)).read()) == simulate(pulls)
