@@ -222,6 +222,12 @@ def test_appended_pulls_equal_merged_ones(spark, tmp_path):
     assert _project(store.read()) == expected
 
 
+def test_marts_look_up_articles_after_joining_cases(spark, sf001):
+    plan = W.gold_inactive_cases(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join LeftOuter" in line]
+    assert "_ch_code" in joins[0] and "_ch_case_id" in joins[1]
+
+
 def test_a_history_is_built_without_joining_its_rows(spark, tmp_path, monkeypatch):
     def fail(*_):
         raise AssertionError("rows were joined")
