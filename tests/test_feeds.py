@@ -221,3 +221,15 @@ def test_fk_id_stable_across_runs(spark, handmade):
     a = sorted(r.fk_id for r in FD.cases_feed_load(spark, handmade).collect())
     b = sorted(r.fk_id for r in FD.cases_feed_load(spark, handmade).collect())
     assert a == b and len(set(a)) == len(a)
+
+
+def test_valid_documents_are_found_without_shuffling_them(spark, sf0001):
+    docs = FD.read_documents(spark, sf0001)
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "4096")  # less than the documents' size, more than that of the few repeated ids
+    try:
+        plan = FD.valid_documents(docs, FD.shred_documents(docs))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan

@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from feedwright.operators.history import current_rows, merge_pulls, replay_history
+from feedwright.operators.history import current_rows, later_starts, merge_pulls, replay_history
 from feedwright.operators.history_store import HistoryStore
 from feedwright.plans import refresh as RF
 from feedwright.plans import warehouse as W
@@ -238,3 +238,16 @@ def test_a_history_is_built_without_joining_its_rows(spark, tmp_path, monkeypatc
         patch.setattr(type(rows), "join", fail)
         HistoryStore(spark, str(tmp_path)).apply(rows)
     assert _project(HistoryStore(spark, str(tmp_path)).read()) == simulate(pulls)
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_merging_shuffles_neither_rows_nor_starts_twice(spark):
+    rows = _rows(spark, [(T0, [("a", "x"), ("b", "x")]), (T0 + dt.timedelta(days=1), [("a", "y")])])
+    versions, _ = merge_pulls(rows)
+    assert "hashpartitioning" not in _plan(versions)
+    starts = later_starts(rows.withColumnRenamed("updated_at", "valid_from"))
+    assert _plan(starts).count("hashpartitioning") == 1
+    assert [tuple(r) for r in starts.collect()] == [("a", T0, T0 + dt.timedelta(days=1))]
