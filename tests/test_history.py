@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from feedwright.operators.history import current_rows, later_starts, merge_pulls, replay_history
@@ -251,3 +252,17 @@ def test_merging_shuffles_neither_rows_nor_starts_twice(spark):
     starts = later_starts(rows.withColumnRenamed("updated_at", "valid_from"))
     assert _plan(starts).count("hashpartitioning") == 1
     assert [tuple(r) for r in starts.collect()] == [("a", T0, T0 + dt.timedelta(days=1))]
+
+
+def test_parts_are_written_without_sorting_rows(spark, tmp_path, monkeypatch):
+    setting, write, seen = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+
+    def parquet(self, path, *args, **options):
+        if "/batch=" in path:
+            seen.append(int(spark.conf.get(setting)))
+        return write(self, path, *args, **options)
+
+    before = spark.conf.get(setting)
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    HistoryStore(spark, str(tmp_path)).apply(_rows(spark, [(T0, [("a", "x")])]))
+    assert seen == [3] and spark.conf.get(setting) == before
