@@ -29,7 +29,7 @@ from feedwright.operators.history import VERSION_COLUMNS
 from feedwright.operators.history_store import HistoryStore
 from feedwright.plans import feeds as FD
 from feedwright.plans import warehouse as W
-from feedwright.session import fresh_work_dir
+from feedwright.session import fresh_work_dir, store
 from feedwright.sources import storage
 from feedwright.sources.landing import land_documents
 from feedwright.sources.tables import DOCUMENTS, read_documents
@@ -104,11 +104,12 @@ class IncrementalRefresh:
             cross = (meta.join(earlier, ["feed", "url", "pulled_at"], "left_semi")
                      .select(*FD.META, F.lit("repeat").alias("rule"), F.lit(1).cast("bigint").alias("violations")))
             repeats = repeats.unionByName(cross).distinct()
+        repeats = store(repeats, "repeated-documents")  # few, so that bodies and parsed documents aren't shuffled
         viol = FD.content_violations(parsed).unionByName(repeats)
 
         (meta.withColumn("pull_day", F.to_date("pulled_at")).withColumn("batch", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("pull_day", "batch").parquet(self._path("landed_index")))
-        quarantine = FD.quarantine_rows(viol).select("doc_id", "reasons")
+        quarantine = store(FD.quarantine_rows(viol).select("doc_id", "reasons"), "quarantined-documents")
         (docs.join(quarantine, "doc_id").write.mode("overwrite")
          .parquet(self._path("quarantine", f"batch={batch_id}")))
 
@@ -126,14 +127,14 @@ class IncrementalRefresh:
         pull_counts(valid).write.mode("overwrite").parquet(self._path("pull_counts", f"batch={batch_id}"))
 
         for name, rows in (raw.items() if self.histories else ()):
-            store = self.store(FD.RAW_TO_LOAD[name])
-            info = store.commit_info()
+            history = self.store(FD.RAW_TO_LOAD[name])
+            info = history.commit_info()
             if info is not None and info["info"].get("stream_batch") == batch_id:
                 continue
             cols = FD.RAW_COLUMNS[name][:-2] + (["other_attrs"] if name == "cases" else []) + \
                 ["primary_key", "updated_at"] + ORDER
             rows = rows.select(*cols)
-            store.apply(rows, order=ORDER, info={"stream_batch": batch_id})
+            history.apply(rows, order=ORDER, info={"stream_batch": batch_id})
 
     # ------------------------------------------------------------------ the stream
 
