@@ -15,7 +15,7 @@ padding.
 from __future__ import annotations
 
 import os
-import re
+import string
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -23,9 +23,12 @@ from itertools import batched, pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from feedwright.llm.running_total import with_running_total
 from feedwright.session import store
@@ -34,8 +37,9 @@ LENGTH = 4096
 STORED_TOKENS = 1024
 PIECE_TOKENS = 256
 END_ID = 2
-KNOWN_WORDS = 400_000
-_ENDED = re.compile(rb"(.*[0-9A-Za-z])([,.;:!?]+)", re.DOTALL)
+KNOWN_WORDS = 600_000
+ENCODED_BYTES = 8 << 20  # of texts at once
+_PLAIN = np.isin(np.arange(256), list(f"{string.ascii_letters}{string.digits}".encode()))
 
 
 class _KnownWords(dict):
@@ -51,8 +55,9 @@ class _KnownWords(dict):
 class WordEncoder:
     """Encodes texts with a tokenizer that never joins what white space parts.
 
-    Every distinct word is encoded once and then looked up, up to ``known_words`` of them; rarer
-    ones beyond that are encoded again with each batch.
+    Texts are split and their distinct words found column by column.  Each distinct word, without
+    the marks it ends in, is encoded once and then looked up, up to ``known_words`` of them; rarer ones
+    beyond that are encoded again, once for all texts of a call.
     """
 
     def __init__(self, path: str, known_words: int = KNOWN_WORDS):
@@ -67,8 +72,16 @@ class WordEncoder:
         self.ends = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
         if suffix:
             self.ends[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
-        # Where punctuation is encoded apart from the word before it, both are looked up by themselves.
-        self.parts_marks = bool(suffix) and self._ids("ab1,.") == self._ids("ab1") + self._ids(",.")
+        # Letters in normal form need no more than the vocabulary, which saves half the time.
+        self.letters = Tokenizer(self.tokenizer.model)
+        self.letters.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        sample = "the naïve straße ñandú слово 言葉"
+        if self._ids(sample) != self.letters.encode(sample, add_special_tokens=False).ids:
+            self.letters = self.tokenizer
+        # Marks that are encoded apart from the word before them are looked up by themselves.
+        special = "".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        self.marks = "".join(x for x in string.punctuation if suffix and x not in special
+                             and self._ids(f"ab1{x}{x}") == self._ids("ab1") + self._ids(x + x))
         self.known_words = known_words
         self.known = _KnownWords()
 
@@ -78,7 +91,9 @@ class WordEncoder:
     def _encode_letters(self, words: list[bytes]) -> dict[bytes, bytes]:
         """Words of letters only, told apart by the ids that end a run of letters; {} if that is not possible."""
         text = b" ".join(words).decode()
-        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
+        letters, normalizer = text.replace(" ", ""), self.tokenizer.normalizer
+        normal = normalizer is None or normalizer.normalize_str(letters) == letters
+        ids = np.array((self.letters if normal else self.tokenizer).encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
         last = ((np.flatnonzero(self.ends[ids]) + 1) * self.dtype.itemsize).tolist()
         return dict(zip(words, map(ids.tobytes().__getitem__, map(slice, [0, *last], last)), strict=True)) if len(last) == len(words) else {}
 
@@ -92,31 +107,54 @@ class WordEncoder:
         return dict(zip(words, (raw[low:high] for low, high in pairwise(at.tolist())), strict=True))
 
     def _encode_words(self, words: set[bytes]) -> dict[bytes, bytes]:
-        """The ids of each word; where it only ends in new punctuation, the rest is taken from known words."""
-        ended = {m[0]: m.groups() for m in map(_ENDED.fullmatch, words) if m} if self.parts_marks else {}
-        parts = {part for pair in ended.values() for part in pair}
-        out = {part: ids for part in parts if (ids := self.known.get(part)) is not None}
-        todo = parts.union(words - ended.keys()) - out.keys()
-        letters = [w for w in todo if w.isalpha() or w.decode("utf-8", "replace").isalpha()] if self.ends.any() else []
+        out: dict[bytes, bytes] = {}
+        letters = [w for w in words if w.isalpha() or w.decode("utf-8", "replace").isalpha()] if self.ends.any() else []
+        letters.sort(key=lambda w: w.decode().islower())  # one capital keeps its batch from being in normal form
         for some in batched(letters, 1000):
             out |= self._encode_letters(list(some))
-        for some in batched(todo - out.keys(), 1000):
+        for some in batched(words - out.keys(), 1000):
             out |= self._encode_any(list(some))
-        return {w: b"".join(map(out.__getitem__, ended[w])) if w in ended else out[w] for w in words}
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each UTF-8 text, as little-endian integers of ``dtype``."""
-        # Lowers A to Z only.  Special tokens such as <|endoftext|> are found before case is ignored.
-        split = [(t.lower() if self.ignores_case and b"<|" not in t else t).split() for t in texts]
-        found = [list(map(self.known.__getitem__, words)) for words in split]
+        return out
+
+    def _parts(self, words: pa.StringArray) -> pa.BinaryArray:
+        """Two parts for each word: all before the marks it ends in, and these; the second may be empty."""
+        _, offsets, data = words.buffers()
+        starts = np.frombuffer(offsets, np.int32, len(words) + 1)
+        ends = starts[:-1] + pc.binary_length(pc.ascii_rtrim(words, self.marks)).to_numpy()
+        plain = (ends > starts[:-1]) & _PLAIN[np.frombuffer(data, np.uint8)[ends - 1]]
+        bounds = np.empty(2 * len(words) + 1, np.int32)
+        bounds[::2], bounds[1::2] = starts, np.where(plain, ends, starts[1:])
+        return pa.Array.from_buffers(pa.binary(), 2 * len(words), [None, pa.py_buffer(bounds), data])
+
+    def _look_up(self, words: list[bytes]) -> list[bytes]:
+        found = list(map(self.known.__getitem__, words))
         if self.known.missed:
             new = self._encode_words(self.known.missed)
             self.known.missed = set()
-            found = [[new[word] if ids is None else ids for word, ids in zip(words, known, strict=True)]
-                     for words, known in zip(split, found, strict=True)]
+            found = [new[word] if ids is None else ids for word, ids in zip(words, found, strict=True)]
             if len(self.known) < self.known_words:
                 self.known.update(new)
-        return [b"".join(ids) for ids in found]
+        return found
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each UTF-8 text, as little-endian integers of ``dtype``."""
+        column = pa.array(texts, pa.binary()).cast(pa.string(), safe=False)
+        if self.ignores_case:
+            # Lowers A to Z only.  Special tokens such as <|endoftext|> are found before case is ignored.
+            column = pc.if_else(pc.match_substring(column, "<|"), column, pc.ascii_lower(column))
+        split = pc.ascii_split_whitespace(column)
+        words = split.values.dictionary_encode()
+        if not pc.sum(pc.binary_length(words.dictionary)).as_py():
+            return [b""] * len(texts)
+        parts = self._parts(words.dictionary).dictionary_encode()
+        ids = pa.array(self._look_up(parts.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary()).take(parts.indices)
+        # Both parts of a word lie side by side, and so do the words of a text.
+        bounds = np.frombuffer(ids.buffers()[1], np.int64, len(ids) + 1)[::2].copy()
+        whole = pa.Array.from_buffers(pa.large_binary(), len(words.dictionary), [None, pa.py_buffer(bounds), ids.buffers()[2]])
+        joined = whole.take(words.indices)
+        bounds = np.frombuffer(joined.buffers()[1], np.int64, len(joined) + 1)[split.offsets.to_numpy()]
+        raw = joined.buffers()[2].to_pybytes()
+        return [raw[low:high] for low, high in pairwise(bounds.tolist())]
 
 
 @lru_cache(maxsize=1)
@@ -136,8 +174,8 @@ def token_pieces(documents: DataFrame, tokenizer: str, text: str = "text", sourc
         encoder = word_encoder(tokenizer)
         end, width = np.array([end_id], encoder.dtype).tobytes(), encoder.dtype.itemsize
         for rows in batches:
-            for first in range(0, len(rows), 200):
-                some, out = rows.iloc[first:first + 200], []
+            for _, some in rows.groupby(rows["text"].map(len).cumsum() // ENCODED_BYTES):
+                out = []
                 for doc_id, queue, ids in zip(some["doc_id"], some["queue"], encoder.encode(list(some["text"])), strict=True):
                     ids += end
                     total = len(ids) // width

@@ -168,6 +168,15 @@ def test_packing_keeps_every_token_once(documents, nothing, texts):
     assert packing.pack(nothing, path).count() == 0
 
 
+def test_words_are_encoded_without_their_marks():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, tokenizer = packing.WordEncoder(path), Tokenizer.from_file(path)
+    texts = ["sea sea, sea### hill hill, hill###", "", " ", "It's <|endoftext|>, (3.5)... É! X'S, \u2026. dogs' A\x1cb", "sea\u2014 ,sea, 12, a_b_ \x00."]
+    found = encoder.encode([t.encode() for t in texts])
+    assert [np.frombuffer(x, "<u2").tolist() for x in found] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert not {b"sea,", b"sea###", b"hill,", b"hill###"} & encoder.known.keys()
+
+
 def test_every_sequence_holds_the_mixture(spark):
     draw = random.Random(8)
     shares = {"a": 5.0, "b": 2.0, "c": 0.9, "d": 0.1}
