@@ -1,10 +1,15 @@
 """Extract the main text of web pages from their markup and from their nearest neighbours.
 
 The markup decides where it speaks: menus, forms, adverts, comments and the like go, unless they
-wrap the page's article, and where a page marks its article, that is the text.  Pages without such
-a mark are compared with the page whose URL is nearest on the same host: both pages' lines are
-aligned by their longest common subsequence, and lines they share belong to the site, not to the
-page.  Copies of a page, also with small changes, share its article and are passed over.
+wrap the page's article, and where a page marks its article, the text is inside.  Then every page is
+compared with the page whose URL is nearest on the same host: both pages' lines are aligned by their
+longest common subsequence, and lines they share belong to the site, not to the page.  Inside a marked
+article, where a shared line may be a quotation, only whole parts go: those with a name of their own,
+such as ``<div class="print-hint">``, that say nothing but what the neighbour's say too.  Copies of a
+page, also with small changes, share its article and are passed over.
+
+Pages that mark their article are compared with each other, and so are those that don't.  The
+comparison takes digests of lines, so that whole texts stay where they are.
 
 For the comparison, the different texts of a host are numbered in order of path, and neighbours go
 to tasks in groups of some dozens, so the largest host is spread like any other.  Each group also
@@ -15,7 +20,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -50,6 +57,9 @@ _NOISE = frozenset(
 _LAYOUT = frozenset(
     "area bar block bottom box button buttons container fixed form global group icons inner left links list main menu "
     "overlay page panel posts primary right row secondary section site slot top unit wrap wrapper".split())
+# Elements that may hold a part of the site inside an article, and those that hold the author's words.
+_PARTS = frozenset("div ol section ul".split())
+_WORDS = frozenset("article blockquote figure main pre table".split())
 _COMMENTS = frozenset("comment comments disqus replies".split())
 
 
@@ -92,25 +102,37 @@ def _wraps(name: str, rest: str) -> tuple[bool, bool]:
     return True, _NOISE.isdisjoint(names)
 
 
-def _read(html: str, kept: frozenset[int]) -> tuple[list[tuple[str, str]], set[int], set[int]]:
-    """Lines, each with the "article" or "main" around it, and the dropped wrappers of main elements and of articles.
+def _part(name: str, rest: str, around: str) -> str:
+    """The name of the part that an element's lines belong to, given that of the part around it."""
+    if name in _WORDS:
+        return ""
+    if name in _PARTS and rest:
+        names = {key.lower(): " ".join("".join(values).split()) for key, *values in _ATTRIBUTE.findall(rest)}
+        # The id of a section often repeats its heading.
+        if named := names.get("class") or name != "section" and names.get("id"):
+            return f"{name} {named}"
+    return around
+
+
+def _read(html: str, kept: frozenset[int]) -> tuple[list[tuple[str, str, str]], set[int], set[int]]:
+    """Lines, each with the "article" or "main" and the part around it, and the dropped wrappers of main elements and of articles.
 
     Wrappers go by their place in ``html``; those in ``kept`` aren't dropped.
     """
-    lines: list[tuple[str, str]] = []
+    lines: list[tuple[str, str, str]] = []
     words: list[str] = []
-    open_: list[tuple[str, bool, str, int]] = []  # name, dropped, article or main around, place
+    open_: list[tuple[str, bool, str, int, str]] = []  # name, dropped, article or main around, place, part
     at, mains, articles = 0, set(), set()
 
     def finish() -> None:
         if line := " ".join(unescape("".join(words)).split()):
-            lines.append((open_[-1][2] if open_ else "", line))
+            lines.append((open_[-1][2] if open_ else "", open_[-1][4] if open_ else "", line))
         words.clear()
 
     def wrappers(which: int) -> set[int]:
         """The elements that drop what is opened now, if all of them may be wrappers."""
         found, inside = set(), ""
-        for name, _, around, place in open_:
+        for name, _, around, place, _ in open_:
             rest = _MARKUP.match(html, place)["rest"]
             if place not in kept and _is_noise(name, rest, bool(inside)):
                 if not _wraps(name, rest)[which]:
@@ -150,17 +172,18 @@ def _read(html: str, kept: frozenset[int]) -> tuple[list[tuple[str, str]], set[i
             if name == "article" or name == "main" and not inside:
                 inside = name
             open_.append((name, dropped or tag.start() not in kept and _is_noise(
-                name, tag["rest"], bool(open_ and open_[-1][2])), inside, tag.start()))
+                name, tag["rest"], bool(open_ and open_[-1][2])), inside, tag.start(),
+                _part(name, tag["rest"], open_[-1][4] if open_ else "")))
     if not (open_ and open_[-1][1]):
         words.append(html[at:])
     finish()
     return lines, mains, articles
 
 
-def page_lines(html: str | None) -> tuple[bool, list[str]]:
-    """Whether a page marks its article, and its text as one line for each block.
+def page_parts(html: str | None) -> tuple[bool, list[tuple[str, str]]]:
+    """Whether a page marks its article, and its text as one line for each block, after the name of its part.
 
-    Without a mark, the lines are all that isn't marked as something else.  A null page has none.
+    Only lines of marked articles have parts.  Without a mark, the lines are all that isn't marked as something else.  A null page has none.
     What would be dropped stays if it wraps the page's main element, or articles with more text than
     the rest of a page that has no other article.
     """
@@ -168,17 +191,40 @@ def page_lines(html: str | None) -> tuple[bool, list[str]]:
     lines, kept, articles = _read(html, frozenset())
     if kept:
         lines, _, articles = _read(html, frozenset(kept))
-    if articles and all(around != "article" for around, _ in lines):
+    if articles and all(around != "article" for around, _, _ in lines):
         others, _, _ = _read(html, frozenset(kept | articles))
-        if sum(len(line) for around, line in others if around == "article") > sum(len(line) for _, line in lines):
+        if sum(len(line) for around, _, line in others if around == "article") > sum(len(line) for _, _, line in lines):
             lines = others
-    marked = any(around for around, _ in lines)
-    return marked, [line for around, line in lines if around or not marked]
+    marked = any(around for around, _, _ in lines)
+    return marked, [(part if marked else "", line) for around, part, line in lines if around or not marked]
+
+
+def page_lines(html: str | None) -> tuple[bool, list[str]]:
+    """Whether a page marks its article, and its text as one line for each block."""
+    marked, lines = page_parts(html)
+    return marked, [line for _, line in lines]
+
+
+class Line(NamedTuple):
+    """What the comparison needs of a line: its part's name, its length and a digest of its text."""
+
+    part: str
+    size: int
+    digest: str
 
 
-def shared_lines(own: list[str], other: list[str]) -> set[int]:
+def outline(lines: list[tuple[str, str]]) -> str:
+    """Parts and lines as text that ``read_outline`` takes back, in a few bytes a line."""
+    return "\n".join(f"{blake2b(line.encode('utf-8', 'replace'), digest_size=12).hexdigest()} {len(line)} {part}" for part, line in lines)
+
+
+def read_outline(text: str) -> list[Line]:
+    return [Line(part, int(size), digest) for digest, size, part in (line.split(" ", 2) for line in text.split("\n"))]
+
+
+def shared_lines(own: list, other: list) -> set[int]:
     """Places in ``own`` of a longest common subsequence with ``other``."""
-    places: dict[str, int] = {}
+    places: dict = {}
     for i, line in enumerate(own):
         places[line] = places.get(line, 0) | 1 << i
     full = (1 << len(own)) - 1
@@ -199,20 +245,30 @@ def shared_lines(own: list[str], other: list[str]) -> set[int]:
     return found
 
 
-def is_copy(own: list[str], other: list[str]) -> bool:
+def is_copy(own: list[Line], other: list[Line]) -> bool:
     """Whether two pages are equal but for small changes."""
-    sizes = sum(map(len, own)), sum(map(len, other))
+    sizes = sum(line.size for line in own), sum(line.size for line in other)
     if 2 * min(sizes) < COPY_SHARE * sum(sizes):
         return False
-    return own == other or 2 * sum(len(own[i]) for i in shared_lines(own, other)) >= COPY_SHARE * sum(sizes)
+    return own == other or 2 * sum(own[i].size for i in shared_lines(own, other)) >= COPY_SHARE * sum(sizes)
 
 
-def without_shared(pages: list[tuple[str, list[str]]], wanted: list[bool] | None = None) -> list[list[str]]:
-    """The lines of each wanted page, by default of all, without those it shares with its nearest neighbour.
+def site_parts(lines: list[Line], shared: set[int]) -> set[int]:
+    """Places of a marked article's lines that belong to the site: whole named parts of shared lines.
 
-    ``pages`` are a path and lines each, in order of path.  The nearest page has the longest
-    beginning of the path in common, the earlier one if equal; copies are passed over.  Where all
-    others are copies, nothing tells the site's lines from the article, and all stay.
+    Parts that hold half of the article or more are its body, also where a neighbour has the same.
+    """
+    own = {line.part for i, line in enumerate(lines) if i not in shared}
+    found = {i for i in shared if lines[i].part and lines[i].part not in own}
+    return found if 2 * sum(lines[i].size for i in found) < sum(line.size for line in lines) else set()
+
+
+def site_lines(pages: list[tuple[str, list[Line]]], marked: bool, wanted: list[bool]) -> list[set[int]]:
+    """Places of the lines of each wanted page that its nearest neighbour shows to be the site's.
+
+    ``pages`` are a path and lines each, in order of path; all mark their article or none does.  The
+    nearest page has the longest beginning of the path in common, the earlier one if equal; copies are
+    passed over.  Where all others are copies, nothing tells the site's lines from the article, and all stay.
     """
     def in_common(a: str, b: str) -> int:
         return next((k for k, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
@@ -225,11 +281,11 @@ def without_shared(pages: list[tuple[str, list[str]]], wanted: list[bool] | None
 
     out = []
     for k, (path, lines) in enumerate(pages):
-        if wanted and not wanted[k]:
+        if not wanted[k]:
             continue
         near = [n for n in (other(k, -1), other(k, 1)) if n is not None]
         shared = shared_lines(lines, pages[max(near, key=lambda n: in_common(path, pages[n][0]))][1]) if near else set()
-        out.append([line for i, line in enumerate(lines) if i not in shared])
+        out.append(site_parts(lines, shared) if marked else shared)
     return out
 
 
@@ -242,21 +298,25 @@ def main_texts(pages: DataFrame, group_pages: int = GROUP_PAGES) -> DataFrame:
         for rows in batches:
             for first in range(0, len(rows), 200):
                 some = rows.iloc[first:first + 200]
-                found = [page_lines(x) for x in some["html"]]
-                yield some.drop(columns="html").assign(marked=[m for m, _ in found], text=["\n".join(x) for _, x in found])
+                found = [page_parts(x) for x in some["html"]]
+                yield some.drop(columns="html").assign(
+                    marked=[m for m, _ in found], text=["\n".join(line for _, line in x) for _, x in found],
+                    lines=[outline(x) for _, x in found])
 
     kind = pages.schema["page_id"].dataType.simpleString()
     parsed = store(pages.select("page_id", "url", "html").mapInPandas(
-        parse, f"page_id {kind}, url string, marked boolean, text string")
+        parse, f"page_id {kind}, url string, marked boolean, text string, lines string")
         .withColumn("row", F.monotonically_increasing_id()), "page-lines")
     output = ["page_id", "url", "text"]
-    open_ = parsed.filter("not marked and text != ''")
-    done = parsed.filter("marked or text = ''").select(output)
+    open_ = parsed.filter("text != ''")
+    done = parsed.filter("text = ''").select(output)
     if open_.isEmpty():
         return done
     address = F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[a-zA-Z][\w+.-]*:)?(?://)?([^/?#]*)([^?#]*)", 1)
     path = F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[a-zA-Z][\w+.-]*:)?(?://)?([^/?#]*)([^?#]*)", 2)
-    open_ = open_.select("*", F.lower(address).alias("host"), path.alias("path"), F.sha2("text", 256).alias("digest"))
+    # Pages that mark their article and those that don't are neighbours among themselves, as if on two hosts.
+    host = F.concat(F.when(F.col("marked"), "+").otherwise("-"), F.lower(address))
+    open_ = open_.select("page_id", "url", "row", "marked", "text", "lines", host.alias("host"), path.alias("path"), F.sha2("lines", 256).alias("digest"))
     texts = open_.groupBy("host", "digest").agg(F.min(F.struct("path", "row")).alias("least")).select("host", "least.*")
     ordered = with_running_total(texts.withColumn("one", F.lit(1)), "one", "at", ["host", "path", "row"])
     hosts = ordered.groupBy("host").agg(F.min("at").alias("first"), F.max("at").alias("last"), F.count("*").alias("pages"))
@@ -273,12 +333,19 @@ def main_texts(pages: DataFrame, group_pages: int = GROUP_PAGES) -> DataFrame:
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("at")
-        kept = without_shared([(p, t.split("\n")) for p, t in zip(rows["path"], rows["text"], strict=True)], rows["wanted"].tolist())
-        return rows.loc[rows["wanted"], ["host", "digest"]].assign(text=["\n".join(x) for x in kept])
-
-    compared = (open_.select("row", "host", "path", "digest", "text").join(placed, "row").groupBy("host", "group")
-                .applyInPandas(compare, "host string, digest string, text string"))
-    return done.unionByName(open_.drop("text").join(compared, ["host", "digest"]).select(output))
+        pages = [(path, read_outline(lines)) for path, lines in zip(rows["path"], rows["lines"], strict=True)]
+        found = site_lines(pages, bool(rows["marked"].iloc[0]), rows["wanted"].tolist())
+        own = [lines for (_, lines), wanted in zip(pages, rows["wanted"], strict=True) if wanted]
+        out = rows.loc[rows["wanted"], ["host", "digest"]].assign(
+            kept=[[i not in places for i in range(len(lines))] for lines, places in zip(own, found, strict=True)])
+        return out[[bool(places) for places in found]]
+
+    # Stored, so that Spark knows how few they are and moves texts only if there are many.
+    changed = store(open_.select("row", "host", "path", "digest", "marked", "lines").join(placed, "row").groupBy("host", "group")
+                    .applyInPandas(compare, "host string, digest string, kept array<boolean>"), "site-lines")
+    rest = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: F.get("kept", i)), "\n")
+    return done.unionByName(open_.join(changed, ["host", "digest"], "left").select(
+        "page_id", "url", F.when(F.col("kept").isNull(), F.col("text")).otherwise(rest).alias("text")))
 
 
 def page_texts(spark, base_dir: str) -> DataFrame:

@@ -368,6 +368,17 @@ def test_neighbours_share_site_lines(spark):
     assert {r["page_id"]: r["text"] for r in rows} == {i: f"Story {i}" for i in range(70)} | {100: "Site", 101: ""}
 
 
+def test_neighbours_show_site_parts_inside_marked_articles(spark):
+    page = """<article><h1>Day {0}</h1><div class=print-hint><p>Print this page</div><div class=entry><p>Story {0} is told here<p>To be
+        continued</div><blockquote class=motto>All is well</blockquote><p>Thanks for reading</article>"""
+    pages = [(i, f"http://a.example/{i}", page.format(i)) for i in range(40)]
+    pages += [(100, "http://b.example/x", page.format(100)), (101, "http://a.example/9", "<div>Print this page</div>")]
+    rows = main_text.main_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    story = "Story {0} is told here\nTo be continued\nAll is well\nThanks for reading"
+    assert {r["page_id"]: r["text"] for r in rows} == {i: f"Day {i}\n{story.format(i)}" for i in range(40)} | {
+        100: f"Day 100\nPrint this page\n{story.format(100)}", 101: "Print this page"}
+
+
 def test_line_alignment_is_a_longest_common_subsequence():
     draw = random.Random(6)
 
