@@ -266,3 +266,39 @@ def test_parts_are_written_without_sorting_rows(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
     HistoryStore(spark, str(tmp_path)).apply(_rows(spark, [(T0, [("a", "x")])]))
     assert seen == [3] and spark.conf.get(setting) == before
+
+
+def test_only_keys_met_again_are_decided(spark, tmp_path, monkeypatch):
+    stored = {}
+
+    def keep(df, label):
+        stored[label] = df.count()
+        return df
+
+    later = T0 + dt.timedelta(days=1)
+    history = HistoryStore(spark, str(tmp_path))
+    history.apply(_rows(spark, [(T0, [("a", "x"), ("b", "x")])]), order=["seq"])
+    monkeypatch.setattr("feedwright.operators.history.store", keep)
+    history.apply(_rows(spark, [(later, [("a", "y"), *((f"new{n}", "y") for n in range(50))]), (T0, [("new1", "late")])]), order=["seq"])
+    assert stored == {"keys-met-again": 2, "decided-pulls": 3}
+    assert len(_project(history.read())) == 53
+
+
+def test_times_that_are_missing_count_as_another_pull(spark):
+    rows = spark.createDataFrame([("a", "x", T0, 1), ("a", "y", T0, None), ("b", "x", T0, 1)], SCHEMA)
+    # The pull without a place in the order comes first, so the other one isn't later.
+    assert [r.primary_key for r in merge_pulls(rows, order=["seq"])[0].collect()] == ["b"]
+
+
+def test_version_ids_are_computed_not_stored(spark, tmp_path):
+    rows = _rows(spark, [(T0, [("a", "x")]), (T0 + dt.timedelta(days=1), [("a", "y")])])
+    history = HistoryStore(spark, str(tmp_path))
+    parts = history.apply(rows)["parts"]
+    assert all("scd_id" not in spark.read.parquet(str(tmp_path / part)).columns for part in parts)
+    assert rows_of(history.read().toPandas()) == rows_of(replay_history(rows).toPandas())
+
+
+def test_keys_of_any_text_find_their_later_starts(spark):
+    keys = ["0" * 32, "0" * 31 + "A", "0" * 32 + "\n", "", "\u00e9"]
+    starts = spark.createDataFrame([(k, T0 + dt.timedelta(days=d)) for k in keys for d in (0, 1)], "primary_key string, valid_from timestamp_ntz")
+    assert sorted(r.primary_key for r in later_starts(starts).collect()) == sorted(keys)
