@@ -10,10 +10,12 @@ from hypothesis import strategies as st
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from feedwright.functions.keys import packed_id, unpacked_id
 from feedwright.operators.history import current_rows, later_starts, merge_pulls, replay_history
 from feedwright.operators.history_store import HistoryStore
 from feedwright.plans import refresh as RF
 from feedwright.plans import warehouse as W
+from feedwright.session import ROWS_PER_PARTITION, partitions_for
 from feedwright.sources import storage
 from tests.oracle import rows_of
 
@@ -302,3 +304,28 @@ def test_keys_of_any_text_find_their_later_starts(spark):
     keys = ["0" * 32, "0" * 31 + "A", "0" * 32 + "\n", "", "\u00e9"]
     starts = spark.createDataFrame([(k, T0 + dt.timedelta(days=d)) for k in keys for d in (0, 1)], "primary_key string, valid_from timestamp_ntz")
     assert sorted(r.primary_key for r in later_starts(starts).collect()) == sorted(keys)
+
+
+def test_ids_are_packed_and_come_back(spark):
+    uuid = "00112233-4455-6677-8899-aabbccddeeff"
+    ids = [uuid, uuid.upper(), uuid + "\n", uuid.replace("-", ""), "", "7", "\0\u00e9", None]
+    packed = spark.createDataFrame([(i,) for i in ids], "id string").select("id", packed_id("id").alias("packed"))
+    rows = packed.select("id", "packed", unpacked_id("packed").alias("back")).collect()
+    assert [r.back for r in rows] == ids
+    assert [r.id for r in rows if r.packed is not None and len(r.packed) == 16] == [uuid]
+    assert len({r.packed for r in rows}) == len(ids)
+
+
+def test_marts_shuffle_case_ids_as_bytes(spark, sf001):
+    mart = W.gold_active_cases(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "unhex" in mart[mart.index("_ch_case_id", mart.index("Join LeftOuter")):]
+
+
+def test_shuffles_begin_with_partitions_for_their_rows(spark):
+    setting, least = "spark.sql.adaptive.coalescePartitions.initialPartitionNum", int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = spark.range(10).groupBy((F.col("id") % 3).alias("key")).count()
+    before = spark.conf.get(setting, None)
+    for rows, expected in ((100, least), (40 * ROWS_PER_PARTITION, 40)):
+        with partitions_for(spark, rows):
+            assert f", {expected}, ENSURE_REQUIREMENTS" in _plan(keys.select("*")).replace("), ", ", ")
+    assert spark.conf.get(setting, None) == before
